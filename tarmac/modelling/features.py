@@ -23,13 +23,23 @@ FEATURES = "features"
 LABEL_COL = "label"
 
 
+def drop_disrupted(flights: DataFrame) -> DataFrame:
+    """Flights whose cancelled and diverted flags are not 1; a missing flag keeps the row."""
+    keep = ~F.coalesce(F.col("Cancelled") == 1, F.lit(False)) & ~F.coalesce(F.col("Diverted") == 1, F.lit(False))
+    return flights.where(keep)
+
+
+def drop_leaky(df: DataFrame, leaky: list[str] | None = None) -> DataFrame:
+    """Drop the columns known only after departure or landing; absent names are ignored."""
+    return df.drop(*(leaky or LEAKY_COLUMNS))
+
+
 def binary_delay_label(flights: DataFrame) -> DataFrame:
     """Flights neither cancelled nor diverted (missing flags kept), with ``classification_label``.
 
     The label is NULL when the arrival delay is missing.
     """
-    keep = ~F.coalesce(F.col("Cancelled") == 1, F.lit(False)) & ~F.coalesce(F.col("Diverted") == 1, F.lit(False))
-    return flights.where(keep).withColumn(TARGET, delay_label())
+    return drop_disrupted(flights).withColumn(TARGET, delay_label())
 
 
 def modelling_rows(flights: DataFrame) -> DataFrame:

@@ -26,7 +26,14 @@ from tarmac.modelling.features import (
     select_features,
     vectorise,
 )
-from tarmac.operators.sampling import balance_classes, group_sizes, sample_exact, split_holdout, stratified_folds
+from tarmac.operators.sampling import (
+    balance_classes,
+    group_sizes,
+    sample_exact,
+    split_holdout,
+    stratified_folds,
+    take_first,
+)
 from tarmac.schema import ROW_KEY, TARGET
 from tarmac.session import checkpoint_root
 
@@ -58,26 +65,42 @@ def sampled_rows(flights: DataFrame, seed: int, n: int = SAMPLE_SIZE) -> DataFra
     return sample_exact(balanced_rows(flights, seed), ROW_KEY, seed, n)
 
 
+def _training_partitions(spark, rows: int) -> int:
+    """Partitions for the cached sample: enough for parallel fits, few enough that each
+    boosting iteration is not dominated by task start-up on small samples."""
+    return max(2, min(spark.sparkContext.defaultParallelism, -(-rows // 50000)))
+
+
 def prepare(flights: DataFrame, seed: int = DEFAULT_SEED, n: int = SAMPLE_SIZE) -> Prepared:
-    """Balance, sample, encode, split and fold the modelling rows once for all fits."""
+    """Balance, sample, encode, split and fold the modelling rows once for all fits.
+
+    The whole flight table is scanned a fixed number of times (feature
+    selection, class sizes, the two bucket counts and the draw itself); the
+    drawn sample, at most ``n`` rows, is then checkpointed and every later
+    step (split, folds, encoding, fits) reads only that.
+    """
     spark = flights.sparkSession
     checkpoint_root(spark)
     rows = modelling_rows(flights)
     spec = select_features(rows)
-    sizes = {"modelling": {g[0]: c for g, c in group_sizes(rows, [TARGET]).items()}}
-    balanced = balance_classes(rows, TARGET, ROW_KEY, seed)
-    sample = sample_exact(balanced, ROW_KEY, seed, n)
-    sample = split_holdout(sample, ROW_KEY, seed)
-    sample = stratified_folds(sample, TARGET, ROW_KEY, seed)
-    prepared = prepared_columns(sample, spec).join(sample.select(ROW_KEY, "split", "fold"), ROW_KEY)
-    vectors, _ = vectorise(prepared, spec)
-    vectors = vectors.join(sample.select(ROW_KEY, "split", "fold"), ROW_KEY).repartition(
-        spark.sparkContext.defaultParallelism).checkpoint()
-    counts = vectors.groupBy(TARGET).agg(F.count(F.lit(1)).alias("n")).collect()
-    sizes["balanced"] = {r[TARGET]: r["n"] for r in balanced.groupBy(TARGET).agg(F.count(F.lit(1)).alias("n")).collect()}
-    sizes["sample"] = {r[TARGET]: r["n"] for r in counts}
+    modelling_sizes = {g[0]: c for g, c in group_sizes(rows, [TARGET]).items()}
+    m = min(modelling_sizes.values()) if len(modelling_sizes) == 2 else 0
+    balanced = take_first(rows, ROW_KEY, "balance", seed, {(c,): m for c in modelling_sizes}, by=[TARGET])
+    drawn = prepared_columns(sample_exact(balanced, ROW_KEY, seed, n), spec).checkpoint()
+    drawn = split_holdout(drawn, ROW_KEY, seed)
+    drawn = stratified_folds(drawn, TARGET, ROW_KEY, seed)
+    vectors, _ = vectorise(drawn, spec)
+    vectors = vectors.join(drawn.select(ROW_KEY, "split", "fold"), ROW_KEY)
+    sample_sizes = {r[TARGET]: r["n"] for r in drawn.groupBy(TARGET).agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(sample_sizes.values())
+    vectors = vectors.repartition(_training_partitions(spark, total)).checkpoint()
+    sizes = {
+        "modelling": modelling_sizes,
+        "balanced": {c: m for c in modelling_sizes},
+        "sample": sample_sizes,
+    }
     log.info("class sizes %s", sizes)
-    num_features = len(vectors.first()["features"]) if sum(sizes["sample"].values()) else 0
+    num_features = len(vectors.first()["features"]) if total else 0
     return Prepared(spec, rows, balanced.select(ROW_KEY, TARGET), vectors, num_features, sizes)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_GRID = 1000
+_GRID = 200
 
 
 def _grid_probs(g: int = _GRID) -> list[float]:
@@ -77,10 +77,10 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10
             aggs.append(F.count_if(inside).alias(f"n{i}"))
             aggs.append(F.percentile_approx(F.when(inside, v), probs, accuracy).alias(f"g{i}"))
         sketch = df.select(*columns).agg(*aggs).first()
-        # 2. count rows at or below the bracketing values
+        # 2. count rows at or below the bracketing values; targets sharing a bracket share counts
         brackets = {}
-        count_aggs = []
-        for i, t in enumerate(open_targets):
+        bounds: dict[tuple, int] = {}
+        for t in open_targets:
             c = t[0]
             lo, hi, r, _ = state[t]
             k = intervals[(c, lo, hi)]
@@ -90,17 +90,20 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10
                 raise ValueError(f"rank {t[1]} is beyond the values of column {c}")
             b_lo, b_hi = _bracket(list(grid), n, r, accuracy)
             brackets[t] = (b_lo, b_hi, n)
+            for b in (b_lo, b_hi):
+                bounds.setdefault((c, lo, hi, b), len(bounds))
+        count_aggs = []
+        for (c, lo, hi, b), j in bounds.items():
             v = F.col(c).cast("double")
             inside = _in_interval(v, lo, hi) & v.isNotNull()
-            count_aggs.append(F.count_if(inside & (v <= F.lit(b_lo)) if b_lo is not None else F.lit(False))
-                              .alias(f"a{i}"))
-            count_aggs.append(F.count_if(inside & (v <= F.lit(b_hi)) if b_hi is not None else inside)
-                              .alias(f"b{i}"))
+            count_aggs.append(F.count_if(inside & (v <= F.lit(b)) if b is not None else inside).alias(f"c{j}"))
         counts = df.select(*columns).agg(*count_aggs).first()
-        for i, t in enumerate(open_targets):
+        for t in open_targets:
+            c = t[0]
             lo, hi, r, _ = state[t]
             b_lo, b_hi, n = brackets[t]
-            at_lo, at_hi = counts[f"a{i}"], counts[f"b{i}"]
+            at_lo = counts[f"c{bounds[(c, lo, hi, b_lo)]}"] if b_lo is not None else 0
+            at_hi = counts[f"c{bounds[(c, lo, hi, b_hi)]}"]
             if r < at_lo:                      # answer at or below the lower bracket
                 state[t] = (lo, b_lo, r, at_lo)
             elif r < at_hi:                    # the usual case: inside the bracket
@@ -109,12 +112,13 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10
             else:                              # above the upper bracket
                 state[t] = (b_hi, hi, r - at_hi, n - at_hi)
 
-    # 3. exact ranks inside the narrowed intervals
+    # 3. exact ranks inside the narrowed intervals; targets sharing an interval share its rows
     spark = df.sparkSession
+    final: dict[tuple, int] = {}
+    for t in targets:
+        final.setdefault((t[0], state[t][0], state[t][1]), len(final))
     tagged_parts = []
-    for i, t in enumerate(targets):
-        c = t[0]
-        lo, hi, _, _ = state[t]
+    for (c, lo, hi), i in final.items():
         v = F.col(c).cast("double")
         tagged_parts.append(F.when(v.isNotNull() & _in_interval(v, lo, hi),
                                    F.struct(F.lit(i).alias("t"), v.alias("value"))))
@@ -126,13 +130,14 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10
     w = Window.partitionBy("t").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = vc.withColumn("upto", F.sum("cnt").over(w))
     wanted_df = spark.createDataFrame(
-        [(i, int(state[t][2])) for i, t in enumerate(targets)],
-        T.StructType([T.StructField("t", T.IntegerType()), T.StructField("r", T.LongType())]),
+        [(final[(t[0], state[t][0], state[t][1])], k, int(state[t][2])) for k, t in enumerate(targets)],
+        T.StructType([T.StructField("t", T.IntegerType()), T.StructField("k", T.IntegerType()),
+                      T.StructField("r", T.LongType())]),
     )
     hits = (
         ranked.join(F.broadcast(wanted_df), "t")
         .where((F.col("upto") - F.col("cnt") <= F.col("r")) & (F.col("r") < F.col("upto")))
-        .select("t", "value")
+        .select(F.col("k").alias("t"), "value")
         .collect()
     )
     found = {targets[h["t"]]: h["value"] for h in hits}

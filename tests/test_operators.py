@@ -201,3 +201,23 @@ def test_fill_missing(spark):
     r = aggregates.fill_missing(df).first()
     assert (r["a"], r["b"], r["c"]) == (0, 0.0, "Unknown")
     assert not math.isnan(r["b"])
+
+
+def test_sql_over_views_chain_equals_dataframe_plan(spark, edge):
+    from tarmac.plans.sql import delay_rate_by_hour_sql
+
+    a = [(r[0], r[1]) for r in delay_rate_by_hour_sql(edge).collect()]
+    b = [(r[0], r[1]) for r in reports.delay_rate_by_hour(edge).collect()]
+    assert a == b
+
+
+def test_cast_numeric_and_disrupted(spark, edge):
+    from tarmac.modelling.features import drop_disrupted, drop_leaky
+    from tarmac.sources.csv import cast_numeric
+
+    raw = spark.createDataFrame([("1", "2.5", "AA"), ("2", "NaN", None)], "_c0 string, x string, c string")
+    rows = cast_numeric(raw, ["c"]).collect()
+    assert rows[0]["_c0"] == 1 and rows[0]["x"] == 2.5 and rows[1]["x"] is None and rows[0]["c"] == "AA"
+    kept = sorted(r["_c0"] for r in drop_disrupted(edge).collect())
+    assert kept == [0, 1, 2, 3, 4, 5, 6, 11, 12]
+    assert "ArrDelay" not in drop_leaky(edge).columns and "Month" in drop_leaky(edge).columns
