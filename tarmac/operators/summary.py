@@ -4,7 +4,8 @@ Exact quantiles are found by distributed selection rather than by sorting
 every value in one task:
 
 1. one pass computes a grid of approximate quantiles per column (mergeable
-   sketches, bounded memory);
+   sketches, bounded memory), together with the counts and moments of the
+   summary;
 2. one pass counts, for every wanted rank, the rows at or below two sketch
    values that bracket it, which pins the rank to a narrow value interval;
 3. only the rows inside those intervals are kept, de-duplicated to
@@ -51,8 +52,29 @@ def _in_interval(v, lo, hi):
     return cond
 
 
+def sketch_aggregates(columns: Sequence[str], accuracy: int = 10000) -> list:
+    """Per column: non-NULL count ``sn<i>`` and the sketch grid ``sg<i>`` that ``select_ranks`` starts from.
+
+    Callers that aggregate the same columns anyway (counts, means, extremes)
+    can add these to their aggregate and pass the result as ``presketch``,
+    saving one pass over the data.
+    """
+    probs = F.array(*[F.lit(p) for p in _grid_probs()])
+    out = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        out += [F.count(v).alias(f"sn{i}"), F.percentile_approx(v, probs, accuracy).alias(f"sg{i}")]
+    return out
+
+
+def read_presketch(row, columns: Sequence[str]) -> dict[str, tuple[int, list[float] | None]]:
+    """The whole-column counts and grids from a row holding ``sketch_aggregates``."""
+    return {c: (row[f"sn{i}"], row[f"sg{i}"]) for i, c in enumerate(columns)}
+
+
 def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10000,
-                 max_window_rows: int = 2_000_000, max_rounds: int = 6) -> dict[tuple[str, int], float]:
+                 max_window_rows: int = 2_000_000, max_rounds: int = 6,
+                 presketch: dict[str, tuple[int, list[float] | None]] | None = None) -> dict[tuple[str, int], float]:
     """Exact value at each wanted 0-based rank of each column (ascending, NULLs excluded)."""
     targets = [(c, r) for c, ranks in wanted.items() for r in sorted(set(ranks))]
     if not targets:
@@ -70,22 +92,27 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10
         intervals: dict[tuple, int] = {}
         for t in open_targets:
             intervals.setdefault((t[0], state[t][0], state[t][1]), len(intervals))
-        aggs = []
-        for (c, lo, hi), i in intervals.items():
-            v = F.col(c).cast("double")
-            inside = _in_interval(v, lo, hi) & v.isNotNull()
-            aggs.append(F.count_if(inside).alias(f"n{i}"))
-            aggs.append(F.percentile_approx(F.when(inside, v), probs, accuracy).alias(f"g{i}"))
-        sketch = df.select(*columns).agg(*aggs).first()
+        sketch: dict[tuple, tuple] = {}
+        if presketch is not None and round_no == 0:
+            sketch = {key: presketch[key[0]] for key in intervals if key[1] is None and key[2] is None}
+        todo = [key for key in intervals if key not in sketch]
+        if todo:
+            aggs = []
+            for i, (c, lo, hi) in enumerate(todo):
+                v = F.col(c).cast("double")
+                inside = _in_interval(v, lo, hi) & v.isNotNull()
+                aggs.append(F.count_if(inside).alias(f"n{i}"))
+                aggs.append(F.percentile_approx(F.when(inside, v), probs, accuracy).alias(f"g{i}"))
+            row = df.select(*columns).agg(*aggs).first()
+            for i, key in enumerate(todo):
+                sketch[key] = (row[f"n{i}"], row[f"g{i}"])
         # 2. count rows at or below the bracketing values; targets sharing a bracket share counts
         brackets = {}
         bounds: dict[tuple, int] = {}
         for t in open_targets:
             c = t[0]
             lo, hi, r, _ = state[t]
-            k = intervals[(c, lo, hi)]
-            n = sketch[f"n{k}"]
-            grid = sketch[f"g{k}"]
+            n, grid = sketch[(c, lo, hi)]
             if not n or grid is None:
                 raise ValueError(f"rank {t[1]} is beyond the values of column {c}")
             b_lo, b_hi = _bracket(list(grid), n, r, accuracy)
@@ -193,13 +220,13 @@ _SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def _moments(df: DataFrame, columns: Sequence[str]):
+def _moments(df: DataFrame, columns: Sequence[str], accuracy: int = 10000):
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
                  F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    return df.agg(*aggs).first()
+    return df.agg(*aggs, *sketch_aggregates(columns, accuracy)).first()
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str], **kwargs) -> DataFrame:
@@ -208,9 +235,10 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], **kwargs) -> DataFram
     Quartiles interpolate linearly between ranks (``h = p * (n - 1)``).  The
     standard deviation is NULL for a single value.
     """
-    row = _moments(df, columns)
+    row = _moments(df, columns, kwargs.get("accuracy", 10000))
     counts = {c: row[f"n{i}"] for i, c in enumerate(columns)}
-    qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75], counts=counts, **kwargs)
+    qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75], counts=counts,
+                         presketch=read_presketch(row, columns), **kwargs)
     rows = []
     for i, c in enumerate(columns):
         n = row[f"n{i}"]
