@@ -86,17 +86,19 @@ def prepared_columns(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     return rows.select(*cols)
 
 
-def feature_matrix_long(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+def feature_matrix_long(rows: DataFrame, spec: FeatureSpec, with_target: bool = False) -> DataFrame:
     """Long form of the features: one ``(_c0, feature, value)`` per row and feature column.
 
     Numbers keep their column name; a category gives ``<column>_<value>`` with
-    value 1 (zero indicators are not listed).
+    value 1 (zero indicators are not listed).  ``with_target`` carries the
+    row's target along, so per-class statistics need no join back to the rows.
     """
     prepared = prepared_columns(rows, spec)
     parts = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in spec.numeric]
     parts += [F.struct(F.concat(F.lit(f"{c}_"), F.col(c)).alias("feature"), F.lit(1.0).alias("value"))
               for c in spec.categorical]
-    return prepared.select(ROW_KEY, F.inline(F.array(*parts)))
+    keep = [ROW_KEY, TARGET] if with_target else [ROW_KEY]
+    return prepared.select(*keep, F.inline(F.array(*parts)))
 
 
 def feature_pipeline(spec: FeatureSpec) -> Pipeline:

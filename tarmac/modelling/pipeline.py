@@ -193,5 +193,5 @@ def gaussian_nb_table(flights: DataFrame) -> DataFrame:
     """Gaussian naive Bayes parameters over all modelling rows."""
     rows = modelling_rows(flights)
     spec = select_features(rows)
-    long = feature_matrix_long(rows, spec)
+    long = feature_matrix_long(rows, spec, with_target=True)
     return models.gaussian_nb_parameters(long, rows.select(ROW_KEY, TARGET), spec.numeric)
