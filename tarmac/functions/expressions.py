@@ -86,8 +86,14 @@ def type_column(column: str, spark_type: str) -> Column:
 # --------------------------------------------------------------------------
 
 def flag_is(column: str | Column, value: int) -> Column:
-    """True only when the flag equals ``value``; a NULL flag never matches."""
-    return F.coalesce(_c(column) == F.lit(value), F.lit(False))
+    """The flag equals ``value``; a NULL flag never matches.
+
+    Left as a plain comparison (NULL, not false, for a NULL flag) so that a
+    filter splits into conjuncts Spark can push into the Parquet scan; use it
+    in ``where``, ``count_if`` and ``when``, which all treat NULL as false,
+    and wrap it in ``coalesce(..., false)`` before negating it.
+    """
+    return _c(column) == F.lit(value)
 
 
 def completed(cancelled: str = "Cancelled", diverted: str = "Diverted") -> Column:
@@ -97,11 +103,12 @@ def completed(cancelled: str = "Cancelled", diverted: str = "Diverted") -> Colum
 
 def late_completed(arr_delay: str = "ArrDelay", code: str = "CancellationCode",
                    diverted: str = "Diverted", minutes: float = 0) -> Column:
-    """Arrived late: ``ArrDelay > minutes``, code ``N`` and not diverted; missing values drop."""
-    return F.coalesce(
-        (null_if_nan(arr_delay) > F.lit(minutes)) & (_c(code) == F.lit("N")) & (_c(diverted) == F.lit(0)),
-        F.lit(False),
-    )
+    """Arrived late: ``ArrDelay > minutes``, code ``N`` and not diverted; missing values drop.
+
+    NULL (treated as false by filters and counts) when a value is missing, so
+    the code and flag comparisons can be pushed into the scan.
+    """
+    return (null_if_nan(arr_delay) > F.lit(minutes)) & (_c(code) == F.lit("N")) & (_c(diverted) == F.lit(0))
 
 
 def outcome_label3(threshold: float = 15, arr_delay: str = "ArrDelay",
@@ -138,6 +145,20 @@ def outcome_label(threshold: float = 15, arr_delay: str = "ArrDelay",
     )
 
 
+def has_label(label: int, threshold: float = 15) -> Column:
+    """Predicate for one value of the four-class label, in a form Spark can push into scans.
+
+    Labels 0 and 1 need code ``N``, no diversion and a known delay, so they
+    are plain conjunctions; labels 2 and 3 fall back to the label expression.
+    """
+    flown = (F.col("CancellationCode") == F.lit("N")) & (F.col("Diverted") == F.lit(0))
+    if label == 1:
+        return flown & (null_if_nan("ArrDelay") > F.lit(threshold))
+    if label == 0:
+        return flown & (null_if_nan("ArrDelay") <= F.lit(threshold))
+    return outcome_label(threshold) == F.lit(label)
+
+
 def delay_label(threshold: int = 15, arr_delay: str = "ArrDelay") -> Column:
     """Binary model target: 1 when the arrival delay, truncated to whole minutes, exceeds 15.
 

@@ -22,6 +22,7 @@ from tarmac.functions.expressions import (
     distance_bucket,
     elapsed_overrun,
     flag_is,
+    has_label,
     hhmm_hour,
     late_completed,
     null_if_nan,
@@ -112,7 +113,7 @@ def cancellation_reasons(flights: DataFrame) -> DataFrame:
 
 def _count_label_by(flights: DataFrame, key: str, label: int, name: str) -> DataFrame:
     return (
-        flights.where(outcome_label() == F.lit(label))
+        flights.where(has_label(label))
         .groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias(name))
     )
 
@@ -161,7 +162,7 @@ def avg_delay_by_dest(flights: DataFrame) -> DataFrame:
 
 def _high_delay_avg(flights: DataFrame, key: str) -> DataFrame:
     return (
-        flights.where(outcome_label() == F.lit(1))
+        flights.where(has_label(1))
         .groupBy(key).agg(F.avg("ArrDelay").alias("avg_delay"))
     )
 
