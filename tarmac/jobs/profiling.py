@@ -110,3 +110,13 @@ def table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed flights to a new database table and read it back in parallel."""
     table = "FLIGHTS_" + uuid.uuid4().hex[:12].upper()
     return ingest.round_trip_jdbc(load_flights(spark, data_dir), _jdbc_url(spark), table)
+
+
+def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled flights stored more than once under different row indexes."""
+    return profiling.duplicate_flights(load_flights(spark, data_dir))
+
+
+def tail_number_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, placeholder and over-long tail numbers per carrier."""
+    return profiling.tail_number_quality(load_flights(spark, data_dir))

@@ -166,3 +166,8 @@ def carrier_outcomes_named(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_by_origin_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights, late flights and mean delay per state of the origin airport."""
     return reports.delay_by_origin_state(load_flights(spark, data_dir), load_airports(spark, data_dir))
+
+
+def carrier_monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly delay series per carrier."""
+    return reports.carrier_monthly_delay(load_flights(spark, data_dir))

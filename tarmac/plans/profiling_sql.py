@@ -214,3 +214,25 @@ FEATURE_MATRIX_SQL = CONSTANT_COLUMNS_SQL.replace(
     + "\nUNION ALL\n".join(_feature_rows(c) for c in CANDIDATE_COLUMNS)
     + "\n) SELECT _c0, feature, value FROM rowsf WHERE src IN (SELECT column_name FROM keep)",
 )
+
+DUPLICATE_FLIGHTS_SQL = """
+SELECT Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime,
+  CAST(count(*) AS BIGINT) AS copies, min(_c0) AS first_row, max(_c0) AS last_row
+FROM ontime GROUP BY ALL HAVING count(*) > 1
+ORDER BY Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime
+"""
+
+TAIL_NUMBER_QUALITY_SQL = """
+WITH t AS (
+  SELECT UniqueCarrier, TailNum IS NULL AS missing,
+    coalesce(TailNum IN ('0', '000000', 'UNKNOW', 'N/A', '-', 'NONE'), false) AS placeholder,
+    coalesce(length(TailNum) > 10, false) AS too_long
+  FROM ontime
+)
+SELECT UniqueCarrier, CAST(count(*) AS BIGINT) AS flights,
+  CAST(count(*) FILTER (WHERE missing) AS BIGINT) AS missing,
+  CAST(count(*) FILTER (WHERE placeholder) AS BIGINT) AS placeholder,
+  CAST(count(*) FILTER (WHERE too_long AND NOT placeholder) AS BIGINT) AS too_long,
+  CAST(count(*) FILTER (WHERE NOT missing AND NOT placeholder AND NOT too_long) AS BIGINT) AS plausible
+FROM t GROUP BY 1 ORDER BY 1
+"""

@@ -437,3 +437,19 @@ def cancellation_codes_by_carrier(flights: DataFrame, codes: tuple[str, ...] = (
         .agg(*[F.count_if(F.col("CancellationCode") == F.lit(code)).cast("bigint").alias(code) for code in codes])
         .orderBy("UniqueCarrier")
     )
+
+
+def carrier_monthly_delay(flights: DataFrame) -> DataFrame:
+    """Per carrier and calendar month: flights, late completed flights, their mean delay, highly delayed share."""
+    late = late_completed()
+    return (
+        flights.groupBy("UniqueCarrier", "Year", "Month")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("flights"),
+            F.count_if(late).cast("bigint").alias("late_flights"),
+            F.avg(F.when(late, null_if_nan("ArrDelay"))).alias("avg_late_delay"),
+            percentage(F.count_if(has_label(1)), F.count_if(~F.coalesce(has_label(1), F.lit(False))))
+            .alias("highly_delayed_pct"),
+        )
+        .orderBy("UniqueCarrier", "Year", "Month")
+    )

@@ -283,3 +283,11 @@ SELECT UniqueCarrier,
   CAST(count(*) FILTER (WHERE CancellationCode = 'D') AS BIGINT) AS D
 FROM ontime WHERE Cancelled = 1 GROUP BY 1 ORDER BY 1
 """
+
+CARRIER_MONTHLY_DELAY_SQL = FLIGHTS_CTE + """
+SELECT UniqueCarrier, Year, Month, CAST(count(*) AS BIGINT) AS flights,
+  CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_flights,
+  avg(arr) FILTER (WHERE late) AS avg_late_delay,
+  100.0 * count(*) FILTER (WHERE label = 1) / count(*) AS highly_delayed_pct
+FROM l GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""

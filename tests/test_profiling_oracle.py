@@ -21,6 +21,8 @@ CASES = [
     (modelling.fourth_quarter_flights, sql.FOURTH_QUARTER_FLIGHTS_SQL, False),
     (modelling.constant_columns, sql.CONSTANT_COLUMNS_SQL, False),
     (modelling.feature_matrix, sql.FEATURE_MATRIX_SQL, False),
+    (profiling.duplicate_flights, sql.DUPLICATE_FLIGHTS_SQL, True),
+    (profiling.tail_number_quality, sql.TAIL_NUMBER_QUALITY_SQL, True),
 ]
 
 

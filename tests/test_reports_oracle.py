@@ -45,6 +45,7 @@ CASES = [
     ("outcomes_by_distance_bin", sql.OUTCOMES_BY_DISTANCE_BIN_SQL),
     ("delay_causes_by_carrier", sql.DELAY_CAUSES_BY_CARRIER_SQL),
     ("cancellation_codes_by_carrier", sql.CANCELLATION_CODES_BY_CARRIER_SQL),
+    ("carrier_monthly_delay", sql.CARRIER_MONTHLY_DELAY_SQL),
 ]
 
 UNORDERED = {"schedule_features", "outcome_label3"}
