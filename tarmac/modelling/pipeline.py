@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,16 +136,26 @@ def holdout_score(prep: Prepared, name: str, seed: int = DEFAULT_SEED) -> dict:
     return out
 
 
-def fold_scores(prep: Prepared, name: str, seed: int = DEFAULT_SEED, k: int = 5) -> tuple[list[tuple], float]:
-    """Per-fold ``(model, fold, test_rows, accuracy)`` and the wall-clock seconds of all fits and scoring."""
-    start = time.time()
-    out = []
-    for fold in range(k):
+def fold_scores(prep: Prepared, name: str, seed: int = DEFAULT_SEED, k: int = 5,
+                parallelism: int | None = None) -> tuple[list[tuple], float]:
+    """Per-fold ``(model, fold, test_rows, accuracy)`` and the wall-clock seconds of all fits and scoring.
+
+    The ``k`` fits of one model are submitted from separate driver threads, as
+    Spark ML's own cross-validator does, so their Spark jobs overlap on the
+    cluster; the seconds still cover this model alone.
+    """
+    workers = max(1, min(k, parallelism or k))
+
+    def one(fold: int) -> tuple:
         train = prep.sample.where(F.col("fold") != fold)
         test = prep.sample.where(F.col("fold") == fold)
         _, (n, acc) = _fit_score(name, train, test, seed, prep.num_features)
-        out.append((name, fold, n, acc))
-    return out, time.time() - start
+        return (name, fold, n, acc)
+
+    start = time.time()
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        out = list(pool.map(inheritable_thread_target(one), range(k)))
+    return sorted(out, key=lambda r: r[1]), time.time() - start
 
 
 def cross_validated_accuracy(prep: Prepared, names=models.MODEL_NAMES, seed: int = DEFAULT_SEED) -> DataFrame:
