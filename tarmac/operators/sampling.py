@@ -95,7 +95,7 @@ def take_first(df: DataFrame, key: str, stage: str, seed: int, n: int | Mapping[
         .where(F.col("__rn") <= F.col("__rest"))
         .drop("__rn")
     )
-    return whole.unionByName(edge).drop("__h", "__b", "__cut", "__rest")
+    return whole.unionByName(edge).select(*df.columns)
 
 
 def exact_rank(df: DataFrame, key: str, stage: str, seed: int, by: Sequence[str] = (),
@@ -125,7 +125,7 @@ def exact_rank(df: DataFrame, key: str, stage: str, seed: int, by: Sequence[str]
     return (
         ordered.join(F.broadcast(off), on=[*by, "__b"], how="inner")
         .withColumn(name, (F.col("__off") + F.row_number().over(w) - 1).cast("bigint"))
-        .drop("__h", "__b", "__off")
+        .select(*df.columns, name)
     )
 
 
