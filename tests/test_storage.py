@@ -57,3 +57,28 @@ def test_end_to_end_runs(spark):
     flights = load_flights(spark, d).count()
     assert sql_run["flights_label"] == flights and sql_run["flights_label3"] == flights
     assert sql_run["label_counts"] == load_flights(spark, d).select(reports.outcome_label().alias("l")).distinct().count()
+
+
+def test_csv_write_read_round_trip_keeps_text_exactly(spark):
+    from tarmac.sources.csv import read_csv_raw, write_csv
+
+    raw = load_raw_flights(spark, data_dir("odd"))
+    path = f"{tempfile.mkdtemp(prefix='tarmac-csv-')}/raw"
+    write_csv(raw, path)
+    back = read_csv_raw(spark, path)
+    assert back.columns == raw.columns
+    assert back.count() == raw.count()
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_inferred_types_agree_with_typing_rules(spark):
+    from tarmac.sources.csv import infer_column_types, infer_types
+
+    raw = load_raw_flights(spark, data_dir("odd"))
+    types = infer_column_types(raw)
+    assert types["UniqueCarrier"] == "string" and types["ArrDelay"] == "double"
+    typed = infer_types(raw)
+    assert typed.count() == raw.count()
+    for c, t in types.items():
+        if t != "string":
+            assert typed.where(F.isnan(F.col(c).cast("double"))).count() == 0
