@@ -5,6 +5,7 @@ from tarmac.sources.csv import (
     infer_types,
     read_csv_inferred,
     read_csv_raw,
+    read_csv_typed,
     type_flights,
     write_csv,
     write_new_table,
@@ -32,6 +33,7 @@ __all__ = [
     "normalise_missing",
     "read_csv_inferred",
     "read_csv_raw",
+    "read_csv_typed",
     "read_flights",
     "read_jdbc",
     "read_table",

@@ -82,3 +82,15 @@ def test_inferred_types_agree_with_typing_rules(spark):
     for c, t in types.items():
         if t != "string":
             assert typed.where(F.isnan(F.col(c).cast("double"))).count() == 0
+
+
+def test_read_csv_typed_with_flight_schema_equals_typing(spark):
+    from tarmac.schema import flight_schema
+    from tarmac.sources.csv import read_csv_typed, write_csv
+
+    raw = load_raw_flights(spark, data_dir("sf0.001"))
+    path = f"{tempfile.mkdtemp(prefix='tarmac-csv-typed-')}/raw"
+    write_csv(raw, path)
+    typed = read_csv_typed(spark, path, flight_schema())
+    assert typed.schema == type_flights(raw).schema
+    assert typed.exceptAll(type_flights(raw)).count() == 0
