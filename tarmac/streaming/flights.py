@@ -130,8 +130,10 @@ def start_daily_delays(flights: DataFrame, table: str, checkpoint: str, lateness
     day; rows for a day already closed are dropped, so state stays bounded
     by the days inside the allowance.
     """
-    dated = flights.withColumn(
-        "flight_date", F.make_date("Year", "Month", "DayofMonth").cast("timestamp"))
+    # the instant of UTC midnight of the flight date, built from its day number so that day windows
+    # (aligned to UTC days) match calendar days whatever the session time zone
+    day = F.unix_date(F.make_date("Year", "Month", "DayofMonth"))
+    dated = flights.withColumn("flight_date", F.timestamp_seconds(day.cast("bigint") * F.lit(86400)))
     agg = (
         dated.withWatermark("flight_date", lateness)
         .groupBy(F.window("flight_date", "1 day"))
@@ -140,8 +142,8 @@ def start_daily_delays(flights: DataFrame, table: str, checkpoint: str, lateness
             F.count_if(F.coalesce(F.col("ArrDelay") > 15, F.lit(False))).cast("bigint").alias("delayed_flights"),
             F.count_if(F.col("ArrDelay").isNotNull()).cast("bigint").alias("arrived_flights"),
         )
-        .select(F.col("window.start").cast("date").alias("flight_date"), "flights", "arrived_flights",
-                "delayed_flights")
+        .select(F.date_from_unix_date(F.floor(F.unix_seconds(F.col("window.start")) / F.lit(86400)).cast("int"))
+                .alias("flight_date"), "flights", "arrived_flights", "delayed_flights")
     )
     w = _start(agg.writeStream.format("parquet").outputMode("append"), checkpoint, available_now)
     return w.start(table)

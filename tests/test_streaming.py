@@ -93,3 +93,20 @@ def test_daily_stream_closes_days_with_watermark(spark, flights):
     # every closed day of the first arrival is complete
     closed_2021 = [d for d in days if str(d) < "2021-12-25"]
     assert closed_2021 and all(days[d] == batch[d] for d in closed_2021)
+
+
+def test_daily_stream_dates_do_not_depend_on_session_time_zone(spark, flights):
+    base = tempfile.mkdtemp(prefix="tarmac-daily-tz-")
+    flights.write.parquet(f"{base}/landing/a1")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        src = streams.read_flight_stream(spark, f"{base}/landing/*")
+        streams.run_to_end(streams.start_daily_delays(src, f"{base}/out", f"{base}/ckpt"))
+        days = {r["flight_date"]: r["flights"] for r in spark.read.parquet(f"{base}/out").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    batch = {r["d"]: r["count"] for r in
+             flights.groupBy(F.make_date("Year", "Month", "DayofMonth").alias("d")).count().collect()}
+    first = min(batch)
+    assert min(days) == first and days[first] == batch[first]
