@@ -221,3 +221,26 @@ def test_cast_numeric_and_disrupted(spark, edge):
     kept = sorted(r["_c0"] for r in drop_disrupted(edge).collect())
     assert kept == [0, 1, 2, 3, 4, 5, 6, 11, 12]
     assert "ArrDelay" not in drop_leaky(edge).columns and "Month" in drop_leaky(edge).columns
+
+
+def test_grouping_and_joining_operators(spark):
+    # large row ids that a 32-bit float would merge, to check the join key stays exact
+    nums = spark.createDataFrame([(16777216, 1.0), (16777217, 2.0), (3, None)], "_c0 long, x double")
+    cats = spark.createDataFrame([(16777216, "A"), (16777217, "B"), (4, "C")], "_c0 long, c string")
+    inner = aggregates.join_on_row_id(nums, cats)
+    assert sorted(r["_c0"] for r in inner.collect()) == [16777216, 16777217] and inner.columns.count("_c0") == 1
+    assert aggregates.align_columns(nums, cats).count() == 4
+    both = aggregates.union_rows(nums, nums.select("x", "_c0"))
+    assert both.count() == 6 and both.columns == ["_c0", "x"]
+
+    df = spark.createDataFrame(
+        [("a", 1.0, 1, 0), ("a", None, 0, 1), ("b", 3.0, 0, 0), ("c", 5.0, 1, 1), ("c", 7.0, 1, 0)],
+        "k string, v double, hit int, miss int")
+    assert {r["k"]: r["count"] for r in aggregates.count_by(df, "k").collect()} == {"a": 2, "b": 1, "c": 2}
+    assert {r["k"]: r["count"] for r in aggregates.count_by(df, "k", of="v").collect()} == {"a": 1, "b": 1, "c": 2}
+    assert {r["k"]: r["v"] for r in aggregates.mean_by(df, "k", "v").collect()} == {"a": 1.0, "b": 3.0, "c": 6.0}
+    rates = {r["k"]: r["percentage"] for r in aggregates.rate_by(df, "k", "hit", "miss").collect()}
+    assert rates == {"a": 50.0, "b": None, "c": pytest.approx(200 / 3)}
+    assert [r["k"] for r in aggregates.top_n(aggregates.mean_by(df, "k", "v"), "v", "k", 2).collect()] == ["c", "b"]
+    assert [r["k"] for r in aggregates.first_n_by_key(aggregates.mean_by(df, "k", "v"), "k", 2).collect()] == ["a", "b"]
+    assert aggregates.cohort(df, F.col("hit") == 1, ["k"]).count() == 3
