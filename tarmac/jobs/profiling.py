@@ -96,7 +96,7 @@ def label_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.table.select("_c0", reports.LABEL)
 
 
-def _jdbc_url(spark: SparkSession) -> str:
+def jdbc_url(spark: SparkSession) -> str:
     url = spark.conf.get(JDBC_URL_CONF, None)
     if url:
         return url
@@ -109,7 +109,7 @@ def _jdbc_url(spark: SparkSession) -> str:
 def table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed flights to a new database table and read it back in parallel."""
     table = "FLIGHTS_" + uuid.uuid4().hex[:12].upper()
-    return ingest.round_trip_jdbc(load_flights(spark, data_dir), _jdbc_url(spark), table)
+    return ingest.round_trip_jdbc(load_flights(spark, data_dir), jdbc_url(spark), table)
 
 
 def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.jobs.profiling import _jdbc_url
+from tarmac.jobs.profiling import jdbc_url
 from tarmac.plans import ingest, profiling, reports
 from tarmac.session import work_path
 from tarmac.sources.csv import write_new_table
@@ -43,7 +43,7 @@ def flight_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, audit in stored.audits.items():
         out.append((1, f"audit_{name}", f"{stored.path}_audit/{name}", audit.count()))
     table = "FLIGHTS_" + uuid.uuid4().hex[:12].upper()
-    back = ingest.round_trip_jdbc(stored.table, _jdbc_url(spark), table)
+    back = ingest.round_trip_jdbc(stored.table, jdbc_url(spark), table)
     flights = _store(back, base, "flights_from_database", 2, out)
     step3 = {
         "diverted_by_month": reports.diverted_by_month,
