@@ -62,6 +62,31 @@ def constant_candidates(rows: DataFrame) -> DataFrame:
     return constant_columns(rows, candidate_columns(rows))
 
 
+def drop_constant(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Drop candidate columns that take a single value (missing counting as a value) over ``rows``.
+
+    Columns in ``keep`` (by default the row key and the target) are never dropped.
+    """
+    keep = keep or [ROW_KEY, TARGET]
+    flags = {r["column_name"]: r["constant"]
+             for r in constant_columns(rows, [c for c in rows.columns if c not in keep]).collect()}
+    return rows.drop(*[c for c, constant in flags.items() if constant])
+
+
+def one_hot(df: DataFrame, columns: list[str], missing: str = "Unknown") -> DataFrame:
+    """One 0/1 indicator vector per text column, every seen value kept, in alphabetical value order.
+
+    Missing values become ``missing`` first; the output adds ``<column>_vec`` columns.
+    """
+    filled = df.select(*[F.coalesce(F.col(c), F.lit(missing)).alias(c) if c in columns else F.col(c)
+                         for c in df.columns])
+    stages = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", stringOrderType="alphabetAsc", handleInvalid="keep")
+              for c in columns]
+    stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in columns], outputCols=[f"{c}_vec" for c in columns],
+                                dropLast=True, handleInvalid="error"))
+    return Pipeline(stages=stages).fit(filled).transform(filled).drop(*[f"{c}__idx" for c in columns])
+
+
 @dataclass
 class FeatureSpec:
     """Feature columns chosen for a model: numbers, and categories one-hot encoded."""
@@ -102,7 +127,12 @@ def feature_matrix_long(rows: DataFrame, spec: FeatureSpec, with_target: bool =
 
 
 def feature_pipeline(spec: FeatureSpec) -> Pipeline:
-    """Index categories alphabetically, one-hot encode them (every seen value kept) and assemble a sparse vector."""
+    """Index categories alphabetically, one-hot encode them and assemble a sparse vector.
+
+    The indexer keeps one extra index for values unseen when fitting; the
+    encoder drops that last slot, so every seen value has exactly one
+    indicator and an unseen value encodes as all zeros.
+    """
     stages = []
     encoded = []
     for c in spec.categorical:
@@ -111,7 +141,7 @@ def feature_pipeline(spec: FeatureSpec) -> Pipeline:
         encoded.append(f"{c}__vec")
     if spec.categorical:
         stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in spec.categorical], outputCols=encoded,
-                                    dropLast=True, handleInvalid="keep"))
+                                    dropLast=True, handleInvalid="error"))
     stages.append(VectorAssembler(inputCols=encoded + spec.numeric, outputCol=FEATURES, handleInvalid="keep"))
     return Pipeline(stages=stages)
 

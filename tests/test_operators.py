@@ -244,3 +244,41 @@ def test_grouping_and_joining_operators(spark):
     assert [r["k"] for r in aggregates.top_n(aggregates.mean_by(df, "k", "v"), "v", "k", 2).collect()] == ["c", "b"]
     assert [r["k"] for r in aggregates.first_n_by_key(aggregates.mean_by(df, "k", "v"), "k", 2).collect()] == ["a", "b"]
     assert aggregates.cohort(df, F.col("hit") == 1, ["k"]).count() == 3
+
+
+def test_prepare_selections_and_labels(spark, edge):
+    from tarmac.plans import prepare
+
+    assert sorted(r["_c0"] for r in prepare.completed_by_flags(edge).collect()) == [0, 1, 2, 3, 4, 5, 6, 11, 12]
+    assert sorted(r["_c0"] for r in prepare.late_arrivals(edge).collect()) == [0, 1, 2, 5, 6]
+    assert sorted(r["_c0"] for r in prepare.late_arrivals(edge, 15).collect()) == [1, 2, 5, 6]
+    assert sorted(r["_c0"] for r in prepare.filter_months(edge).collect()) == [4, 5, 6, 7, 8]
+    l4 = {r["_c0"]: r["label"] for r in prepare.with_outcome_label(edge).collect()}
+    assert l4[9] == 3 and l4[10] == 2 and l4[12] == 2
+    l3 = {r["_c0"]: r["label"] for r in prepare.with_outcome_label3(edge).collect()}
+    assert l3[9] == 2
+    b = {r["_c0"]: r["classification_label"] for r in prepare.with_delay_label(edge).collect()}
+    assert b[5] == 0 and b[1] == 1 and b[7] is None
+
+
+def test_drop_constant_and_one_hot(spark):
+    from tarmac.modelling.features import drop_constant, one_hot
+
+    df = spark.createDataFrame([(1, 0, 5.0, "x", None), (2, 1, 5.0, "y", None)],
+                               "_c0 long, classification_label int, k double, c string, z string")
+    assert drop_constant(df).columns == ["_c0", "classification_label", "c"]
+    enc = {r["_c0"]: r["c_vec"].toArray().tolist() for r in one_hot(df, ["c"]).collect()}
+    assert enc == {1: [1.0, 0.0], 2: [0.0, 1.0]}
+
+
+def test_one_hot_unseen_value_is_all_zero(spark):
+    from tarmac.modelling.features import FeatureSpec, feature_pipeline, prepared_columns
+
+    spec = FeatureSpec(numeric=[], categorical=["Origin"])
+    train = spark.createDataFrame([(1, 0, "AAA"), (2, 1, None)], "_c0 long, classification_label int, Origin string")
+    model = feature_pipeline(spec).fit(prepared_columns(train, spec))
+    new = spark.createDataFrame([(3, 0, "ZZZ")], "_c0 long, classification_label int, Origin string")
+    seen = [r["features"].toArray().tolist() for r in model.transform(prepared_columns(train, spec)).orderBy("_c0").collect()]
+    assert seen == [[1.0, 0.0], [0.0, 1.0]]
+    unseen = model.transform(prepared_columns(new, spec)).first()["features"].toArray().tolist()
+    assert unseen == [0.0, 0.0]
