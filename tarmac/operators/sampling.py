@@ -1,7 +1,7 @@
 """Exact, seeded, partitioning-independent sampling and ranking.
 
 Every row gets a salted 64-bit hash of its key; the random order is the order
-of ``(hash, key)``.  Because hashes are uniform, their top bits split the rows
+of ``(hash read as an unsigned number, key)``.  Because hashes are uniform, their top bits split the rows
 into equal buckets whatever the keys look like, so no bucket is hot:
 
 - counting rows per bucket is one grouped aggregate whose result is bounded
@@ -52,50 +52,92 @@ def group_sizes(df: DataFrame, by: Sequence[str]) -> dict[tuple, int]:
 
 
 def take_first(df: DataFrame, key: str, stage: str, seed: int, n: int | Mapping[tuple, int],
-               by: Sequence[str] = (), bits: int = BUCKET_BITS) -> DataFrame:
+               by: Sequence[str] = (), bits: int = BUCKET_BITS, max_boundary_rows: int = 2_000_000) -> DataFrame:
     """The first ``n`` rows of each group in the seeded random order, without replacement.
 
     ``n`` is a number for every group or a mapping from group values to a
-    number.  Rows in buckets wholly before the cut pass through a filter; only
-    the boundary bucket of each group is ranked by a window.
+    number.  Rows are bucketed by the top ``bits`` bits of their hash; bucket
+    counts locate the bucket where each group's cut falls.  While that
+    boundary bucket holds more than ``max_boundary_rows`` rows it is split
+    again by the next ``bits`` bits of the hash (one more counting pass over
+    the rows of that bucket only), so the final window ranks a bounded number
+    of rows per group however large the input.  Rows before the boundary
+    pass through a filter.
     """
     by = list(by)
-    ordered = _with_order(df, key, stage, seed, bits)
-    counts = _bucket_counts(ordered, by)
-    cut_rows = []
-    for g, buckets in counts.items():
-        want = n[g] if isinstance(n, Mapping) else n
-        want = int(want or 0)
-        seen = 0
-        cut_b, rest = -1, 0
-        for b, cnt in buckets:
-            if seen + cnt >= want:
-                cut_b, rest = b, want - seen
-                break
-            seen += cnt
-        else:
-            cut_b, rest = (1 << bits), 0  # the group has fewer rows than wanted: keep all
-        cut_rows.append((*g, cut_b, rest))
-    schema = T.StructType(
-        [T.StructField(c, df.schema[c].dataType) for c in by]
-        + [T.StructField("__cut", T.IntegerType()), T.StructField("__rest", T.LongType())]
-    )
-    if by:
-        # bounded by the number of groups: one row per group
-        cuts = df.sparkSession.createDataFrame(cut_rows, schema)
-        joined = ordered.join(F.broadcast(cuts), on=by, how="inner")
-    else:
-        cut_b, rest = cut_rows[0] if cut_rows else (0, 0)
-        joined = ordered.withColumn("__cut", F.lit(cut_b)).withColumn("__rest", F.lit(rest).cast("bigint"))
-    whole = joined.where(F.col("__b") < F.col("__cut"))
-    w = Window.partitionBy(*by).orderBy("__h", key) if by else Window.partitionBy("__b").orderBy("__h", key)
+    ordered = df.withColumn("__h", salted_hash(key, stage, seed))
+    def wanted(g: tuple) -> int:
+        return int((n.get(g, 0) if isinstance(n, Mapping) else n) or 0)
+
+    # per group: (prefix length in bits, boundary prefix, rows still wanted inside it)
+    state: dict[tuple, tuple[int, int, int]] = {}
+    pending: dict[tuple, tuple[int, int, int]] | None = None   # None: every group, at the top level
+    level = 0
+    while pending is None or pending:
+        length = (level + 1) * bits           # stays below 64, so prefixes are unsigned
+        prefix = F.shiftrightunsigned(F.col("__h"), 64 - length)
+        parent = F.shiftrightunsigned(F.col("__h"), 64 - level * bits) if level else F.lit(0)
+        scope = ordered
+        if pending is not None:
+            cond = None
+            for g, (_, p, _) in pending.items():
+                c = parent == F.lit(p)
+                for col, v in zip(by, g):
+                    c = c & (F.col(col) == F.lit(v))
+                cond = c if cond is None else (cond | c)
+            scope = ordered.where(cond)
+        rows = scope.groupBy(*by, prefix.alias("__b")).agg(F.count(F.lit(1)).alias("n")).collect()
+        buckets: dict[tuple, list[tuple[int, int]]] = {}
+        for r in rows:
+            buckets.setdefault(tuple(r[c] for c in by), []).append((r["__b"], r["n"]))
+        if pending is None:
+            pending = {g: (0, 0, wanted(g)) for g in buckets}
+        nxt = {}
+        for g, (_, p, rest) in pending.items():
+            seen = 0
+            found = None
+            for b, cnt in sorted(buckets.get(g, [])):
+                if seen + cnt >= rest:
+                    found = (b, rest - seen, cnt)
+                    break
+                seen += cnt
+            if found is None:                 # fewer rows than wanted: keep everything up to the parent
+                state[g] = (length, (p + 1) << (length - level * bits) if level else 1 << length, 0)
+                continue
+            b, left, cnt = found
+            if cnt > max_boundary_rows and left > 0 and length + bits < 64:
+                nxt[g] = (length, b, left)
+            else:
+                state[g] = (length, b, left)
+        pending = nxt
+        level += 1
+    parts = []
+    for g, (length, b, left) in state.items():
+        prefix = F.shiftrightunsigned(F.col("__h"), 64 - length)
+        in_group = F.lit(True)
+        for col, v in zip(by, g):
+            in_group = in_group & (F.col(col) == F.lit(v))
+        parts.append((in_group, prefix, b, left))
+    if not parts:
+        return df.limit(0)
+    before = None
+    at_edge = None
+    for in_group, prefix, b, left in parts:
+        c1 = in_group & (prefix < F.lit(b))
+        c2 = in_group & (prefix == F.lit(b)) & F.lit(left > 0)
+        before = c1 if before is None else (before | c1)
+        at_edge = c2 if at_edge is None else (at_edge | c2)
+    limits = F.lit(0)
+    for in_group, _, _, left in reversed(parts):
+        limits = F.when(in_group, F.lit(left)).otherwise(limits)
+    whole = ordered.where(before)
+    w = Window.partitionBy(*by).orderBy("__h", key) if by else Window.orderBy("__h", key)
     edge = (
-        joined.where(F.col("__b") == F.col("__cut"))
+        ordered.where(at_edge)
         .withColumn("__rn", F.row_number().over(w))
-        .where(F.col("__rn") <= F.col("__rest"))
-        .drop("__rn")
+        .where(F.col("__rn") <= limits)
     )
-    return whole.unionByName(edge).select(*df.columns)
+    return whole.select(*df.columns).unionByName(edge.select(*df.columns))
 
 
 def exact_rank(df: DataFrame, key: str, stage: str, seed: int, by: Sequence[str] = (),

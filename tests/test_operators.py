@@ -282,3 +282,21 @@ def test_one_hot_unseen_value_is_all_zero(spark):
     assert seen == [[1.0, 0.0], [0.0, 1.0]]
     unseen = model.transform(prepared_columns(new, spec)).first()["features"].toArray().tolist()
     assert unseen == [0.0, 0.0]
+
+
+def test_take_first_refines_large_boundary_buckets_exactly(spark):
+    # a brute-force sort of the salted order must pick the same rows as the bucketed cut,
+    # also when tiny bucket widths and a tiny boundary limit force several refinement rounds
+    df = spark.range(0, 20000).withColumn("g", (F.col("id") % 3 == 0).cast("int")).withColumnRenamed("id", "_c0")
+    # the operator's order is the hash read as an unsigned number; flipping the sign bit makes
+    # a signed sort agree with it
+    ordered = df.withColumn("h", sampling.salted_hash("_c0", "t", 5).bitwiseXOR(F.lit(-(2 ** 63))))
+    for g, n in ((0, 1234), (1, 4321)):
+        expect = sorted(r["_c0"] for r in ordered.where(F.col("g") == g).orderBy("h", "_c0").limit(n).collect())
+        got_df = sampling.take_first(df, "_c0", "t", 5, {(0,): 1234, (1,): 4321}, by=["g"], bits=3,
+                                     max_boundary_rows=50)
+        got = sorted(r["_c0"] for r in got_df.where(F.col("g") == g).collect())
+        assert got == expect
+    plain = sampling.take_first(df, "_c0", "t", 5, 777, bits=4, max_boundary_rows=10)
+    expect = sorted(r["_c0"] for r in ordered.orderBy("h", "_c0").limit(777).collect())
+    assert sorted(r["_c0"] for r in plain.collect()) == expect
