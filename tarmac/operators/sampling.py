@@ -16,6 +16,7 @@ partitioned, and a different ``stage`` name gives an independent draw.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -141,16 +142,25 @@ def take_first(df: DataFrame, key: str, stage: str, seed: int, n: int | Mapping[
 
 
 def exact_rank(df: DataFrame, key: str, stage: str, seed: int, by: Sequence[str] = (),
-               name: str = "rank", bits: int = BUCKET_BITS) -> DataFrame:
+               name: str = "rank", bits: int = BUCKET_BITS, max_bucket_rows: int = 2_000_000,
+               max_bits: int = 20) -> DataFrame:
     """0-based position of every row within its group in the seeded random order.
 
     Ranks are exact: bucket offsets (a bounded table, broadcast) plus a
     ``row_number`` inside each bucket.  The window is partitioned by group and
-    bucket, so the sort is spread evenly over many tasks.
+    bucket, so the sort is spread evenly over many tasks.  When the largest
+    bucket would exceed ``max_bucket_rows``, the buckets are narrowed (more
+    hash bits, up to ``max_bits``, so the offsets table never exceeds
+    ``groups x 2**max_bits`` rows) before ranking.
     """
     by = list(by)
     ordered = _with_order(df, key, stage, seed, bits)
     counts = _bucket_counts(ordered, by)
+    largest = max((c for buckets in counts.values() for _, c in buckets), default=0)
+    if largest > max_bucket_rows and bits < max_bits:
+        bits = min(max_bits, bits + math.ceil(math.log2(largest / max_bucket_rows)))
+        ordered = _with_order(df, key, stage, seed, bits)
+        counts = _bucket_counts(ordered, by)
     offsets = []
     for g, buckets in counts.items():
         seen = 0
@@ -162,7 +172,7 @@ def exact_rank(df: DataFrame, key: str, stage: str, seed: int, by: Sequence[str]
         + [T.StructField("__b", T.IntegerType()), T.StructField("__off", T.LongType())]
     )
     off = df.sparkSession.createDataFrame(offsets, schema)
-    # bounded by groups x 2**bits rows
+    # bounded by groups x 2**max_bits rows
     w = Window.partitionBy(*by, "__b").orderBy("__h", key)
     return (
         ordered.join(F.broadcast(off), on=[*by, "__b"], how="inner")

@@ -300,3 +300,15 @@ def test_take_first_refines_large_boundary_buckets_exactly(spark):
     plain = sampling.take_first(df, "_c0", "t", 5, 777, bits=4, max_boundary_rows=10)
     expect = sorted(r["_c0"] for r in ordered.orderBy("h", "_c0").limit(777).collect())
     assert sorted(r["_c0"] for r in plain.collect()) == expect
+
+
+def test_exact_rank_with_narrowed_buckets_is_a_permutation(spark):
+    df = spark.range(0, 3000).withColumnRenamed("id", "_c0").withColumn("g", (F.col("_c0") % 2).cast("int"))
+    wide = sampling.exact_rank(df, "_c0", "r", 1, by=["g"])
+    narrow = sampling.exact_rank(df, "_c0", "r", 1, by=["g"], max_bucket_rows=5)
+    a = {r["_c0"]: r["rank"] for r in wide.collect()}
+    b = {r["_c0"]: r["rank"] for r in narrow.collect()}
+    assert a == b
+    for g in (0, 1):
+        ranks = sorted(v for k, v in a.items() if k % 2 == g)
+        assert ranks == list(range(1500))
