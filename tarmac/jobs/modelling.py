@@ -8,7 +8,6 @@ those of every other job on the same data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.modelling import features, pipeline
@@ -137,5 +136,3 @@ def delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole modelling run with every model's accuracy and seconds."""
     return pipeline.delay_prediction(load_flights(spark, data_dir), SEED)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "T", "DataFrame", "SparkSession")]

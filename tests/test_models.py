@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import functions as F
 
 from tarmac.modelling import models
 from tarmac.modelling.features import FEATURES, LABEL_COL
