@@ -31,3 +31,62 @@ CASES = [
 def test_profile_matches_reference_sql(spark, folder, job, query, ordered):
     d = data_dir(folder)
     assert_same_rows(rows_of_spark(job(spark, d)), rows_of_duckdb(query, d), ordered=ordered)
+
+
+def _rank_ok(values_sorted, q, p):
+    import bisect
+
+    n = len(values_sorted)
+    lo = bisect.bisect_left(values_sorted, q) + 1   # first rank holding q
+    hi = bisect.bisect_right(values_sorted, q)      # last rank holding q
+    if lo > hi:
+        return False                                # not a value of the column
+    target = p * n
+    nearest = min(max(target, lo), hi)
+    return abs(nearest - target) <= 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_delay_quantiles_rank_error(spark, folder):
+    from tarmac.sources.flights import load_flights
+
+    d = data_dir(folder)
+    flights = load_flights(spark, d).select("UniqueCarrier", "ArrDelay").where("ArrDelay IS NOT NULL")
+    by_carrier = {}
+    for r in flights.collect():
+        by_carrier.setdefault(r["UniqueCarrier"], []).append(r["ArrDelay"])
+    rows = profiling.approx_delay_quantiles(spark, d).collect()
+    assert {r["UniqueCarrier"] for r in rows} == set(by_carrier)
+    for r in rows:
+        vals = sorted(by_carrier[r["UniqueCarrier"]])
+        assert r["flown_flights"] == len(vals)
+        assert r["q25"] <= r["q50"] <= r["q75"]
+        for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            assert _rank_ok(vals, q, p), (r, p)
+
+
+def test_approx_numeric_summary_rank_error_and_exact_moments(spark):
+    d = data_dir("sf0.01")
+    exact = {r["column_name"]: r for r in profiling.numeric_summary(spark, d).collect()}
+    approx = {r["column_name"]: r for r in profiling.approx_numeric_summary(spark, d).collect()}
+    from tarmac.plans.profiling import labelled_numeric
+    from tarmac.sources.flights import load_flights
+
+    df, names = labelled_numeric(load_flights(spark, d))
+    cols = {c: sorted(v[0] for v in df.select(c).collect()) for c in ("DepDelay", "Distance", "CRSDepTime", "_c0")}
+    for c, row in approx.items():
+        for k in ("count", "min", "max"):
+            assert row[k] == exact[c][k]
+        assert row["mean"] == pytest.approx(exact[c]["mean"])
+        if c in cols:
+            for p, q in ((0.25, row["q25"]), (0.5, row["q50"]), (0.75, row["q75"])):
+                assert _rank_ok([float(x) for x in cols[c]], q, p), (c, p)
+
+
+def test_approx_key_uniqueness_within_two_percent(spark):
+    d = data_dir("sf0.01")
+    exact = profiling.row_key_uniqueness(spark, d).first()
+    approx = profiling.approx_key_uniqueness(spark, d).first()
+    assert approx["rows"] == exact["rows"]
+    assert abs(approx["approx_distinct_keys"] - exact["distinct_keys"]) <= 0.02 * exact["distinct_keys"]
+    assert approx["approx_distinct_keys"] <= approx["rows"]
