@@ -69,3 +69,29 @@ def test_spark_models_beat_chance(spark):
     nn = models.neural_classifier(2, seed=1, hidden=(4,), max_iter=50).fit(train)
     _, acc = models.accuracy(nn.transform(test))
     assert acc >= 0.65
+
+
+def test_modelling_stages_on_real_tables(spark):
+    from conftest import data_dir
+
+    from tarmac.jobs import modelling as jobs
+
+    d = data_dir("sf0.001")
+    labels = jobs.binary_delay_label(spark, d).where("classification_label IS NOT NULL")
+    sizes = {r["classification_label"]: r["count"] for r in labels.groupBy("classification_label").count().collect()}
+    balanced = jobs.balanced_classes(spark, d)
+    got = {r["classification_label"]: r["count"] for r in balanced.groupBy("classification_label").count().collect()}
+    assert got == {0: min(sizes.values()), 1: min(sizes.values())}
+    assert balanced.select("_c0").distinct().count() == balanced.count()
+    sample = jobs.exact_sample(spark, d)
+    assert sample.count() == min(300000, balanced.count())
+    assert sample.join(balanced, "_c0", "left_anti").count() == 0
+    split = jobs.holdout_split(spark, d)
+    assert split.where("split = 'train'").count() == int(0.8 * sample.count())
+    folds = jobs.stratified_folds(spark, d)
+    per = folds.groupBy("classification_label", "fold").count().collect()
+    for c in (0, 1):
+        n = [r["count"] for r in per if r["classification_label"] == c]
+        assert len(n) == 5 and max(n) - min(n) <= 1
+    again = jobs.exact_sample(spark, d)
+    assert sorted(r["_c0"] for r in again.collect()) == sorted(r["_c0"] for r in sample.collect())
