@@ -66,7 +66,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 20) -
     """Whole texts in slices of about ``most_bytes`` (a longer text is a slice of its own); null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.fill_null("").cast(pa.large_string())
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     if not len(column):
         return
