@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, chat, exact_dedup, labelled, quality, sharding, toxicity
+from tarmac.llm import (
+    bpe,
+    byte_dedup,
+    chat,
+    decontamination,
+    exact_dedup,
+    labelled,
+    near_dedup,
+    quality,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
 
 #: Labelled documents that a classifier is fitted on at most.
 TOXICITY_SAMPLE = 12_000
@@ -76,3 +88,31 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shard_documents(spark, _table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: words inside passages of ten words that a benchmark item holds, and those items."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.benchmark_matches(spark, docs, _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_ids").cast("long").alias("n_near_items"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the smallest document it is linked with by similar word shingles."""
+    return near_dedup.near_duplicates(spark, _table(spark, data_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: words removed because their passage of 20 words stands earlier."""
+    cut = substring_dedup.drop_repeated_words(spark, _table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes removed because their string of 400 bytes occurs again."""
+    cut = byte_dedup.drop_repeated_bytes(spark, _table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -156,7 +156,12 @@ def _fits(a: str, b: str, percent: int) -> str:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``row``, ``n_shingles`` and ``component_id`` (smallest linked doc_id) of every document."""
+    """One row per document with its component.
+
+    Columns: ``doc_id``, ``row`` (a hash of identifier and text), ``n_shingles``, ``part``
+    (a key of the component, null without shingles) and ``component_id`` (its smallest
+    ``doc_id``).
+    """
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         path = work_path(spark, f"near-{name}")
@@ -201,4 +206,18 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
              .select("doc_id", "row", "n", F.coalesce("component", "set").alias("part")))
     names = named.filter("part is not null").groupBy("part").agg(F.min("doc_id").alias("name"))
     return named.join(names, "part", "left").select(
-        "doc_id", "row", F.col("n").alias("n_shingles"), F.coalesce("name", "doc_id").alias("component_id"))
+        "doc_id", "row", F.col("n").alias("n_shingles"), "part", F.coalesce("name", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The first document of every component (smallest ``doc_id``), with its columns unchanged.
+
+    Documents without shingles all stay.  Of rows that are alike in identifier and text,
+    one stays.
+    """
+    found = near_duplicates(spark, docs, words, percent)
+    named = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    first = found.filter("part is not null").groupBy("part").agg(F.min(named).alias("first")).select("first.row")
+    staying = first.union(found.filter("part is null").select("row")).distinct().withColumnRenamed("row", "__row")
+    return (docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(staying, "__row", "left_semi")
+            .dropDuplicates(["__row"]).select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -20,6 +20,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tarmac.llm.wordhash import ByteHasher, Texts, find_words, gather, mix, text_slices
 
@@ -163,12 +165,13 @@ def train_quality(sample: DataFrame, grams: tuple[int, ...] = (3,), **settings)
 def score_quality(docs: DataFrame, model: FoldedClassifier) -> DataFrame:
     """``docs`` with a column ``quality`` between 0 and 1 (it replaces one of that name)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("quality")
-    schema = kept.schema.add("quality", "double")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "quality"])
+    packed = docs.select(whole.alias("doc"), "text")
+    schema = StructType([packed.schema["doc"], StructField("quality", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(shared.value.score(batch.column("text")))], [*batch.schema.names, "quality"])
+                [batch.column("doc"), pa.array(shared.value.score(batch.column("text")))], ["doc", "quality"])
 
-    return kept.mapInArrow(score, schema)
+    return packed.mapInArrow(score, schema).select("doc.*", "quality")

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tarmac.llm.wordhash import ByteHasher, find_words, gather, mix, text_slices
 
@@ -137,14 +139,15 @@ def train_toxicity(sample: DataFrame, **settings) -> FactorizationMachine:
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """``docs`` with a column ``toxicity`` between 0 and 1 (it replaces one of that name)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("toxicity")
-    schema = kept.schema.add("toxicity", "double")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "toxicity"])
+    packed = docs.select(whole.alias("doc"), "text")
+    schema = StructType([packed.schema["doc"], StructField("toxicity", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [shared.value.score(*terms) for terms in document_terms(batch.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]).astype(np.float64))],
-                [*batch.schema.names, "toxicity"])
+                [batch.column("doc"), pa.array(np.concatenate(scores or [np.zeros(0)]).astype(np.float64))],
+                ["doc", "toxicity"])
 
-    return kept.mapInArrow(score, schema)
+    return packed.mapInArrow(score, schema).select("doc.*", "toxicity")
