@@ -63,6 +63,7 @@ def fold_arrivals(spark: SparkSession, arrivals: str, checkpoint: str,
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     reader = session.readStream.schema(session.read.parquet(arrivals).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
