@@ -53,9 +53,21 @@ def is_missing_text(column: str | Column) -> Column:
 # Typing raw text
 # --------------------------------------------------------------------------
 
+_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def decimal_text(column: str | Column) -> Column:
+    """The stripped text if it is a number in decimal notation, else NULL.
+
+    Casts alone also take type suffixes and hexadecimal notation, such as ``12d``.
+    """
+    s = strip_space(column)
+    return F.when(s.rlike(_DECIMAL), s)
+
+
 def text_to_double(column: str | Column) -> Column:
     """Decimal value of a text field; NULL for empty, NaN, NA, infinite or bad text."""
-    d = strip_space(column).try_cast("double")
+    d = decimal_text(column).try_cast("double")
     return F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
 
 
@@ -66,7 +78,7 @@ def text_to_integral(column: str | Column, spark_type: str = "int") -> Column:
     fraction or an exponent goes through a wide decimal so that large ids do
     not lose precision.  Values outside the target type give NULL.
     """
-    s = strip_space(column)
+    s = decimal_text(column)
     direct = s.try_cast(spark_type)
     via_decimal = s.try_cast("decimal(38,18)").try_cast(spark_type)
     return F.coalesce(direct, via_decimal)

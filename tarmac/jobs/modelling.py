@@ -64,7 +64,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def modelling_class_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class sizes of the modelling rows, the balanced rows and the sample."""
     prep = pipeline.prepare(load_flights(spark, data_dir), SEED)
-    return pipeline.class_sizes_frame(spark, prep.sizes)
+    return pipeline.class_sizes_frame(spark, pipeline.counted_sizes(prep))
 
 
 def gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.plans import ingest, profiling, reports
 from tarmac.session import work_path
 from tarmac.sources.csv import infer_types
-from tarmac.sources.flights import load_flights, load_raw_flights
+from tarmac.sources.flights import load_flights, load_raw_flights, read_table
 
 JDBC_URL_CONF = "spark.tarmac.jdbc.url"
 
@@ -92,7 +92,7 @@ def ingest_flights_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flight table with its four-class label and return ``(_c0, label)``."""
-    stored = ingest.store_labelled(load_flights(spark, data_dir), work_path(spark, "labelled_flights"))
+    stored = ingest.store_labelled(read_table(spark, data_dir, "ontime"), work_path(spark, "labelled_flights"))
     return stored.table.select("_c0", reports.LABEL)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import reports
+from tarmac.plans import reports, sql
 from tarmac.sources.flights import load_airports, load_carriers, load_flights
 
 
@@ -171,3 +171,13 @@ def delay_by_origin_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly delay series per carrier."""
     return reports.carrier_monthly_delay(load_flights(spark, data_dir))
+
+
+def route_delay_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes with ten or more late flights, ranked by their mean delay."""
+    return reports.route_delay_rank(load_flights(spark, data_dir))
+
+
+def schedule_overrun_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule overruns per distance range and departure hour, as SQL over named views."""
+    return sql.flight_sql(load_flights(spark, data_dir))

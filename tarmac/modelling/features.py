@@ -62,6 +62,16 @@ def constant_candidates(rows: DataFrame) -> DataFrame:
     return constant_columns(rows, candidate_columns(rows))
 
 
+def varying_columns(rows: DataFrame, columns: list[str]) -> set[str]:
+    """Columns with more than one value, missing counting as a value; one aggregate of ends and counts."""
+    types = dict(rows.dtypes)
+    value = lambda c: null_if_nan(F.col(c)) if types[c] in ("double", "float") else F.col(c)
+    found = rows.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.min(value(c)).alias("low"), F.max(value(c)).alias("high"), F.count(value(c)).alias("n")).alias(c)
+        for c in columns]).first()
+    return {c for c in columns if found[c]["low"] != found[c]["high"] or 0 < found[c]["n"] < found["rows"]}
+
+
 def drop_constant(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Drop candidate columns that take a single value (missing counting as a value) over ``rows``.
 
@@ -97,8 +107,8 @@ class FeatureSpec:
 
 def select_features(rows: DataFrame) -> FeatureSpec:
     """Non-constant candidates, split into numeric and text columns (calendar columns stay numeric)."""
-    flags = {r["column_name"]: r["constant"] for r in constant_candidates(rows).collect()}
-    cands = [c for c in candidate_columns(rows) if not flags.get(c, False)]
+    varying = varying_columns(rows, candidate_columns(rows))
+    cands = [c for c in candidate_columns(rows) if c in varying]
     text = [c for c in cands if c in TEXT_COLUMNS or dict(rows.dtypes)[c] == "string"]
     return FeatureSpec([c for c in cands if c not in text], text)
 

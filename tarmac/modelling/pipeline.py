@@ -43,6 +43,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_SEED = 7
 SAMPLE_SIZE = 300000
+#: Partitions of the prepared sample, at most some 75,000 rows each.
+TRAINING_PARTITIONS = 4
 
 
 @dataclass
@@ -67,19 +69,15 @@ def sampled_rows(flights: DataFrame, seed: int, n: int = SAMPLE_SIZE) -> DataFra
     return sample_exact(balanced_rows(flights, seed), ROW_KEY, seed, n)
 
 
-def _training_partitions(spark, rows: int) -> int:
-    """Partitions for the cached sample: enough for parallel fits, few enough that each
-    boosting iteration is not dominated by task start-up on small samples."""
-    return max(2, min(spark.sparkContext.defaultParallelism, -(-rows // 50000)))
-
-
-def prepare(flights: DataFrame, seed: int = DEFAULT_SEED, n: int = SAMPLE_SIZE) -> Prepared:
+def prepare(flights: DataFrame, seed: int = DEFAULT_SEED, n: int = SAMPLE_SIZE,
+            partitions: int = TRAINING_PARTITIONS) -> Prepared:
     """Balance, sample, encode, split and fold the modelling rows once for all fits.
 
     The whole flight table is scanned a fixed number of times (feature
     selection, class sizes, the two bucket counts and the draw itself); the
     drawn sample, at most ``n`` rows, is then checkpointed and every later
-    step (split, folds, encoding, fits) reads only that.
+    step (split, folds, encoding, fits) reads only that.  Seeded forests depend on
+    how rows are dealt, so the sample always has the same number of ``partitions``.
     """
     spark = flights.sparkSession
     checkpoint_root(spark)
@@ -95,7 +93,7 @@ def prepare(flights: DataFrame, seed: int = DEFAULT_SEED, n: int = SAMPLE_SIZE)
     vectors = vectors.join(drawn.select(ROW_KEY, "split", "fold"), ROW_KEY)
     sample_sizes = {r[TARGET]: r["n"] for r in drawn.groupBy(TARGET).agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sample_sizes.values())
-    vectors = vectors.repartition(_training_partitions(spark, total)).checkpoint()
+    vectors = vectors.repartition(partitions, ROW_KEY).checkpoint()
     sizes = {
         "modelling": modelling_sizes,
         "balanced": {c: m for c in modelling_sizes},
@@ -106,6 +104,12 @@ def prepare(flights: DataFrame, seed: int = DEFAULT_SEED, n: int = SAMPLE_SIZE)
     return Prepared(spec, rows, balanced.select(ROW_KEY, TARGET), vectors, num_features, sizes)
 
 
+def counted_sizes(prep: Prepared) -> dict[str, dict[int, int]]:
+    """Class sizes of every stage, the balanced rows counted rather than derived."""
+    balanced = prep.balanced.groupBy(TARGET).agg(F.count(F.lit(1)).alias("n")).collect()
+    return prep.sizes | {"balanced": {r[TARGET]: r["n"] for r in balanced}}
+
+
 def class_sizes_frame(spark, sizes: dict[str, dict[int, int]]) -> DataFrame:
     """``(stage, classification_label, rows)`` for both classes of every stage."""
     out = [(stage, int(c), int(sizes[stage].get(c, 0))) for stage in ("modelling", "balanced", "sample")
@@ -116,20 +120,21 @@ def class_sizes_frame(spark, sizes: dict[str, dict[int, int]]) -> DataFrame:
 
 
 def _fit_score(name: str, train: DataFrame, test: DataFrame, seed: int, num_features: int):
+    """The fitted model, ``(rows, accuracy)`` on ``test``, and the seconds that the fit alone took."""
+    start = time.time()
     if name == "neural_classifier":
         model = models.neural_classifier(num_features, seed).fit(train)
     else:
         model = models.build(name, seed).fit(train)
-    return model, models.accuracy(model.transform(test))
+    seconds = time.time() - start
+    return model, models.accuracy(model.transform(test)), seconds
 
 
 def holdout_score(prep: Prepared, name: str, seed: int = DEFAULT_SEED) -> dict:
     """Fit one model on the train split and score it on the valid split."""
     train = prep.sample.where(F.col("split") == "train")
     valid = prep.sample.where(F.col("split") == "valid")
-    start = time.time()
-    model, (n_valid, acc) = _fit_score(name, train, valid, seed, prep.num_features)
-    seconds = time.time() - start
+    model, (n_valid, acc), seconds = _fit_score(name, train, valid, seed, prep.num_features)
     out = {"model": name, "train_rows": train.count(), "valid_rows": n_valid, "accuracy": acc, "seconds": seconds}
     if isinstance(model, models.BoostedStumpsModel):
         out["rounds"] = model.rounds
@@ -149,7 +154,7 @@ def fold_scores(prep: Prepared, name: str, seed: int = DEFAULT_SEED, k: int = 5,
     def one(fold: int) -> tuple:
         train = prep.sample.where(F.col("fold") != fold)
         test = prep.sample.where(F.col("fold") == fold)
-        _, (n, acc) = _fit_score(name, train, test, seed, prep.num_features)
+        _, (n, acc), _ = _fit_score(name, train, test, seed, prep.num_features)
         return (name, fold, n, acc)
 
     start = time.time()

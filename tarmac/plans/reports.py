@@ -14,7 +14,7 @@ weekday reports follow the flags, so their totals can differ.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import (
@@ -304,6 +304,15 @@ def route_delay_summary(flights: DataFrame) -> DataFrame:
     )
 
 
+def route_delay_rank(flights: DataFrame, min_flights: int = 10) -> DataFrame:
+    """Routes ranked by the mean delay of their late, completed flights, of which there are ``min_flights`` or more."""
+    routes = (route_delay_summary(flights.where(late_completed())).where(F.col("late_flights") >= min_flights)
+              .select("Origin", "Dest", "late_flights", "avg_delay"))
+    # one row per route by now, so that one task can rank them
+    rank = F.rank().over(Window.orderBy(F.desc("avg_delay"))).cast("bigint").alias("delay_rank")
+    return routes.select(rank, "*").orderBy("delay_rank", "Origin", "Dest")
+
+
 def delay_by_origin_state(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Per state of the origin airport: flights, late completed flights and their mean delay.
 

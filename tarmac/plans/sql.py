@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.plans.reports import schedule_features
+
 
 def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
     """Register each frame as a temporary view under its keyword name and run ``query``.
@@ -17,28 +19,19 @@ def sql_over_views(spark: SparkSession, query: str, **frames: DataFrame) -> Data
     return spark.sql(query)
 
 
-# Schedule-overrun share per departure hour written as two chained queries.
-SCHEDULE_VIEW_SQL = """
-SELECT Distance,
-  concat_ws('-', CAST(CAST(floor(Distance / 250) * 250 AS BIGINT) AS STRING),
-                 CAST(CAST(floor(Distance / 250) * 250 + 250 AS BIGINT) AS STRING)) AS DistRange,
-  CAST(floor(CRSDepTime / 100) AS INT) AS CRSDeptHr,
-  CAST(floor(CRSArrTime / 100) AS INT) AS CRSArrHr,
-  CASE WHEN ActualElapsedTime - CRSElapsedTime > 0 THEN 1 ELSE 0 END AS Delayed,
-  CASE WHEN ActualElapsedTime - CRSElapsedTime <= 0 THEN 1 ELSE 0 END AS OnTime,
-  CASE WHEN ActualElapsedTime - CRSElapsedTime > 0 THEN ActualElapsedTime - CRSElapsedTime ELSE 0 END AS Delay
-FROM flights
-WHERE Cancelled = 0 AND Diverted = 0
+SCHEDULE_OVERRUN_SQL = """
+SELECT DistRange, CRSDeptHr, count(*) AS flights, sum(Delayed) AS delayed,
+       try_divide(100.0D * sum(Delayed), sum(Delayed) + sum(OnTime)) AS DelayedPercentage,
+       avg(Delay) FILTER (WHERE Delayed = 1) AS mean_overrun
+FROM dfres
+GROUP BY DistRange, CRSDeptHr
+ORDER BY DistRange, CRSDeptHr
 """
 
-HOUR_RATE_VIEW_SQL = """
-SELECT CRSDeptHr, try_divide(sum(Delayed) * 100.0, sum(Delayed) + sum(OnTime)) AS DelayedPercentage
-FROM schedule GROUP BY CRSDeptHr ORDER BY DelayedPercentage DESC NULLS LAST, CRSDeptHr
-"""
 
+def flight_sql(flights: DataFrame, query: str = SCHEDULE_OVERRUN_SQL) -> DataFrame:
+    """Any query over the views ``df`` (flights) and ``dfres`` (their schedule features).
 
-def delay_rate_by_hour_sql(flights: DataFrame) -> DataFrame:
-    """The hourly overrun share computed through two chained SQL views."""
-    spark = flights.sparkSession
-    schedule = sql_over_views(spark, SCHEDULE_VIEW_SQL, flights=flights)
-    return sql_over_views(spark, HOUR_RATE_VIEW_SQL, schedule=schedule)
+    By default, schedule overruns per distance range and scheduled departure hour.
+    """
+    return sql_over_views(flights.sparkSession, query, df=flights, dfres=schedule_features(flights))

@@ -32,16 +32,12 @@ from tarmac.sources.csv import type_flights
 from tarmac.sources.flights import normalise_missing
 
 
-def read_flight_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                       file_glob: str | None = None) -> DataFrame:
-    """Typed flight records arriving as Parquet files in the folder ``source``, NaN read as missing.
+def read_flight_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Typed flight records arriving as Parquet files, NaN read as missing.
 
-    ``file_glob`` limits the stream to file names matching a pattern, for a
-    folder that also receives other tables.
+    ``source`` is a folder that receives files, or a glob pattern of such folders and files.
     """
     reader = spark.readStream.schema(flight_schema())
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return normalise_missing(reader.parquet(source))
@@ -82,7 +78,7 @@ def start_labels(flights: DataFrame, table: str, checkpoint: str, available_now:
 
 def _snapshots(agg: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        batch.repartition(1).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     w = _start(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
     return w.start()

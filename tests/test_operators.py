@@ -204,9 +204,11 @@ def test_fill_missing(spark):
 
 
 def test_sql_over_views_chain_equals_dataframe_plan(spark, edge):
-    from tarmac.plans.sql import delay_rate_by_hour_sql
+    from tarmac.plans.sql import flight_sql
 
-    a = [(r[0], r[1]) for r in delay_rate_by_hour_sql(edge).collect()]
+    query = """SELECT CRSDeptHr, try_divide(100.0D * sum(Delayed), sum(Delayed) + sum(OnTime)) AS share
+               FROM dfres GROUP BY CRSDeptHr ORDER BY share DESC NULLS LAST, CRSDeptHr"""
+    a = [(r[0], r[1]) for r in flight_sql(edge, query).collect()]
     b = [(r[0], r[1]) for r in reports.delay_rate_by_hour(edge).collect()]
     assert a == b
 
