@@ -21,12 +21,11 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.joins import sized
 from tarmac.session import work_path
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BETWEEN_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Rows up to which a table of terms is broadcast; at most some 100 bytes each.
-MOST_BROADCAST = 500_000
 
 
 def lower_words(text: Column) -> Column:
@@ -50,15 +49,10 @@ def item_passages(items: DataFrame, length: int) -> DataFrame:
             .agg(F.collect_set("item").alias("items")))
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    """Marked for broadcast if it is small; else the join shuffles."""
-    return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
-
-
 def rarest_terms(docs: DataFrame, passages: DataFrame, stored) -> DataFrame:
     """Each passage with its one or two rarest terms in ``docs``: ``term_1``, ``offset_1``, ``term_2``, ``offset_2``."""
     terms = stored(passages.select(F.explode("words").alias("term")).distinct(), "terms")
-    counts = (docs.select(F.explode(lower_words(F.col("text"))).alias("term")).join(_sized(terms), "term")
+    counts = (docs.select(F.explode(lower_words(F.col("text"))).alias("term")).join(sized(terms), "term")
               .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
     placed = passages.select("phrase", F.posexplode("words").alias("offset", "term")).join(counts, "term", "left")
     order = Window.partitionBy("phrase").orderBy(F.coalesce("n", F.lit(0)), "offset")
@@ -71,7 +65,7 @@ def rarest_terms(docs: DataFrame, passages: DataFrame, stored) -> DataFrame:
 def index_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``term``, document ``key`` and the sorted ``positions`` of the term in the document."""
     return (docs.select(document_key().alias("key"), F.posexplode(lower_words(F.col("text"))).alias("at", "term"))
-            .join(_sized(terms), "term").distinct()
+            .join(sized(terms), "term").distinct()
             .groupBy("term", "key").agg(F.sort_array(F.collect_list("at")).alias("positions")))
 
 

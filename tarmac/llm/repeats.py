@@ -4,7 +4,7 @@ Passages are runs of ``length`` units (words or bytes).  Of every passage, the g
 with the smallest hash is its anchor, so equal passages have equal anchors at equal
 offsets.  Only anchors that occur again are followed up: the text around them is
 gathered by anchor, identical surroundings count once, and a judge compares the
-rest.  Anchors around which too many different surroundings stand are judged passage
+rest.  Whole copies of a text are set aside before.  Anchors around which too many different surroundings stand are judged passage
 by passage instead, so no task holds a group that grows with the data.
 """
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.joins import prefiltered, sized
 from tarmac.llm.wordhash import ByteHasher, Texts, find_words, gather, mix, text_slices, window_codes
 from tarmac.session import work_path
 
@@ -103,7 +104,11 @@ def _anchor_rows(docs: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _surroundings(docs: DataFrame, passages: Passages) -> DataFrame:
-    """The text around every anchor in ``found``, as far as passages with that anchor reach."""
+    """The text around every anchor in ``found``, as far as passages with that anchor reach.
+
+    Surroundings that repeat within a slice of texts are sent once; the others of the
+    same ``key`` and ``id`` have empty ``content``.
+    """
     reach = passages.length - passages.gram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,19 +127,25 @@ def _surroundings(docs: DataFrame, passages: Passages) -> DataFrame:
                 at = units.bounds[text] + at_all[mine]
                 first = np.maximum(units.bounds[text], at - reach)
                 last = np.minimum(units.bounds[text + 1], at + passages.length) - 1
+                keys = keys_all[mine]
+                ids = mix(hasher.ranges(hasher.prefix(texts.data), units.start[first], units.end[last])
+                          + (at - first).astype(np.uint64)).view(np.int64)
+                order = np.lexsort((ids, keys))
+                again = np.zeros(len(at), dtype=bool)
+                again[order[1:]] = (keys[order[1:]] == keys[order[:-1]]) & (ids[order[1:]] == ids[order[:-1]])
                 for some in np.array_split(np.arange(len(at)), len(at) // 20_000 + 1):
                     start = units.start[first[some]]
-                    length = units.end[last[some]] - start
+                    length = np.where(again[some], 0, units.end[last[some]] - start)
                     content = pa.Array.from_buffers(pa.binary(), len(some), [
                         None, pa.py_buffer(np.append(0, np.cumsum(length)).astype(np.int32)),
                         pa.py_buffer(gather(texts.data, start, length))])
                     origin = pa.array(texts.first + text[some])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys_all[mine][some]), pa.array((at - first)[some].astype(np.int32)), content,
+                        [pa.array(keys[some]), pa.array(ids[some]), pa.array((at - first)[some].astype(np.int32)), content,
                          batch.column("doc_id").take(origin), batch.column("row").take(origin),
-                         pa.array(at_all[mine][some])], ["key", "before", "content", "doc_id", "row", "at"])
+                         pa.array(at_all[mine][some])], ["key", "id", "before", "content", "doc_id", "row", "at"])
 
-    return docs.mapInArrow(cut, "key long, before int, content binary, doc_id long, row long, at int")
+    return docs.mapInArrow(cut, "key long, id long, before int, content binary, doc_id long, row long, at int")
 
 
 def content_units(part: pa.RecordBatch | pa.Table, passages: Passages) -> Iterator[tuple[int, Texts, Units]]:
@@ -169,6 +180,20 @@ def _single_passages(contexts: DataFrame, passages: Passages) -> DataFrame:
         "offset", F.col("start") - F.col("before"))
 
 
+def _text_hashes(docs: DataFrame) -> DataFrame:
+    return docs.filter("text is not null").select(
+        "row", "doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+
+
+def text_copies(texts: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """Rows that need no search since an earlier row has the same text, and rows that repeat as a whole."""
+    origin = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    groups = texts.groupBy("a", "b").agg(F.min(origin).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rows = texts.join(groups, ["a", "b"]).select("row", (F.col("row") != F.col("first.row")).alias("later")).distinct()
+    later = rows.filter("later").select("row")
+    return later, later if keep_first else rows.select("row")
+
+
 def repeated_passages(spark: SparkSession, docs: DataFrame, passages: Passages, judge: Callable[[pa.Table], pa.Table],
                       keep_first: bool, most_in_group: int = MOST_IN_GROUP) -> DataFrame:
     """``row`` and ``starts``, the unit positions of repeated passages, for every row that has any.
@@ -181,18 +206,22 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, passages: Passages,
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         path = work_path(spark, f"repeats-{name}")
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
+    copied, whole_rows = text_copies(stored(_text_hashes(docs), "texts"), keep_first)
+    docs = docs.join(sized(stored(copied, "copied")), "row", "left_anti")
     found = _anchor_rows(docs, passages).repartition("key")
-    again = found.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    by_row = found.join(again, "key").distinct().groupBy("row").agg(F.collect_list(F.struct("at", "key")).alias("found"))
-    around = _surroundings(docs.join(by_row, "row").select("row", "doc_id", "text", "found"), passages)
+    where = F.xxhash64("row", "at")
+    again = found.groupBy("key").agg(F.min(where).alias("a"), F.max(where).alias("b")).filter("a <> b").select("key")
+    by_row = stored(found.join(again, "key").distinct().groupBy("row").agg(
+        F.collect_list(F.struct("at", "key")).alias("found")), "anchors")
+    around = _surroundings(prefiltered(docs, by_row.select("row"), "row").join(by_row, "row").select("row", "doc_id", "text", "found"), passages)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "at")
     around = stored(around.select(
-        "key", F.xxhash64("before", "content").alias("id"), "before", "content", place.alias("place")), "around")
+        "key", "id", "before", "content", place.alias("place")), "around")
     contexts = stored(around.groupBy("key", "id").agg(
-        F.first("before").alias("before"), F.first("content").alias("content"),
+        F.first("before").alias("before"), F.max("content").alias("content"),
         F.min("place").alias("place"), F.count(F.lit(1)).alias("n")), "contexts")
 
     crowded = contexts.groupBy("key").agg(F.count(F.lit(1)).alias("m")).filter(F.col("m") > most_in_group).select("key")
@@ -215,8 +244,9 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, passages: Passages,
              .select("place.row", "place.at", (F.col("place.at") - F.col("before")).alias("base"),
                     whole.alias("whole"), "starts")
              .filter("whole or size(starts) > 0").distinct())
-    return spans.groupBy("row").agg(F.collect_list(F.struct(
-        "base", "at", F.when(~F.col("whole"), F.col("starts")).alias("starts"))).alias("spans"))
+    spans = spans.select("row", "base", "at", F.when(~F.col("whole"), F.col("starts")).alias("starts"))
+    everything = whole_rows.selectExpr("row", "0 AS base", f"{2 ** 30} AS at", "CAST(NULL AS array<int>) AS starts")
+    return spans.union(everything).groupBy("row").agg(F.collect_list(F.struct("base", "at", "starts")).alias("spans"))
 
 
 def covered_units(spans: list[dict], n: int, length: int) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.repeats import Passages, content_units, covered_units, repeated_passages, word_units
 from tarmac.llm.wordhash import ByteHasher, gather, mix, text_slices
 
-_ANCHOR_WORDS = 5
+_ANCHOR_WORDS = 8
 
 
 def deep_nodes(codes: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
