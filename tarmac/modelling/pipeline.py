@@ -186,15 +186,25 @@ def model_comparison(prep: Prepared, names=models.MODEL_NAMES, seed: int = DEFAU
 
 
 def delay_prediction(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The whole modelling run: prepare once, cross-validate five models, then the neural holdout."""
+    """The whole modelling run: prepare once, cross-validate five models, and score the neural holdout.
+
+    The fits are many short Spark jobs, so the models run side by side; the seconds of
+    each are its own wall-clock time, the others' load included.  ``model_comparison``
+    fits one model after another, so that times compare.
+    """
     prep = prepare(flights, seed)
     log.info("class sizes before and after balancing: %s", prep.sizes)
-    rows = []
-    for name in models.MODEL_NAMES:
+
+    def score(name: str) -> tuple:
+        if name == "neural_classifier":
+            nn = holdout_score(prep, name, seed)
+            return name, "holdout", nn["accuracy"], nn["seconds"]
         scores, seconds = fold_scores(prep, name, seed)
-        rows.append((name, "cv5", sum(s[3] for s in scores) / len(scores), seconds))
-    nn = holdout_score(prep, "neural_classifier", seed)
-    rows.append(("neural_classifier", "holdout", nn["accuracy"], nn["seconds"]))
+        return name, "cv5", sum(s[3] for s in scores) / len(scores), seconds
+
+    names = [*models.MODEL_NAMES, "neural_classifier"]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        rows = list(pool.map(inheritable_thread_target(score), names))
     schema = T.StructType([T.StructField("model", T.StringType()), T.StructField("method", T.StringType()),
                            T.StructField("accuracy", T.DoubleType()), T.StructField("seconds", T.DoubleType())])
     return flights.sparkSession.createDataFrame(rows, schema)
