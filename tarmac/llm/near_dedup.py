@@ -23,16 +23,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
+from tarmac.llm.joins import sized
 from tarmac.llm.wordhash import ByteHasher, find_words, mix, text_slices, window_codes
 from tarmac.session import work_path
 
 _SLICES, _SLICE = 64, 2 ** 14
 #: Hashed counters of the frequency sketch.
 COUNTERS = _SLICES * _SLICE
+#: Places of a set's parity bits; each tells whether an odd number of shingles falls on it.
+PARITY_BITS = 1024
 
 
 def document_shingles(column: pa.Array | pa.ChunkedArray, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -83,53 +87,79 @@ def prefix_levels(counts: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(counts / max(1.0, 2.0 * counts.mean()), 1)).astype(np.uint64)
 
 
-def shingle_prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``row``, ``doc_id``, set size ``n``, set fingerprint and prefix shingles (packed) of every document."""
-    levels = docs.sparkSession.sparkContext.broadcast(prefix_levels(shingle_counts(docs, words)))
+def ordered_sets(column: pa.Array | pa.ChunkedArray, words: int, level: np.ndarray) -> Iterator[np.ndarray]:
+    """The shingle set of every text in the global order, frequent shingles last."""
+    for codes, bounds in document_shingles(column, words):
+        ordered = (level[(codes % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(58)) | (codes >> np.uint64(6))
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            s = np.sort(ordered[start:end])
+            yield s[np.append(True, s[1:] != s[:-1])] if len(s) else s
+
+
+def set_prefix(s: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles of which a similar set of similar size has one too, and a hash of them and the size."""
+    prefix = s[:len(s) - -(-percent * len(s) // 100) + 1]
+    place = np.arange(1, len(prefix) + 1, dtype=np.uint64)
+    return prefix, int(mix(np.array([mix(prefix + mix(place)).sum() + np.uint64(len(s))])).view(np.int64)[0])
+
+
+def shingle_sets(docs: DataFrame, words: int, percent: int, levels: Broadcast) -> DataFrame:
+    """``row``, ``doc_id``, set size ``n``, set fingerprint, group ``grp`` and parity ``bits`` of every document."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = levels.value
         for batch in batches:
-            done = 0
-            for codes, bounds in document_shingles(batch.column("text"), words):
-                ordered = (level[(codes % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(58)) | (codes >> np.uint64(6))
-                sizes, prints, prefixes = [], [], []
-                for start, end in zip(bounds[:-1], bounds[1:]):
-                    s = np.sort(ordered[start:end])
-                    s = s[np.append(True, s[1:] != s[:-1])] if len(s) else s
-                    sizes.append(len(s))
-                    prints.append(np.array([mix(s).sum(), mix(s ^ np.uint64(0x5555555555555555)).sum()]).tobytes())
-                    prefixes.append(s[:len(s) - -(-percent * len(s) // 100) + 1].tobytes())
-                n = len(sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(done, n), batch.column("doc_id").slice(done, n), pa.array(sizes, pa.int64()),
-                     pa.array(prints, pa.binary()), pa.array(prefixes, pa.binary())],
-                    ["row", "doc_id", "n", "print", "prefix"])
-                done += n
-
-    return docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        reduce, "row long, doc_id long, n long, print binary, prefix binary")
-
-
-def _prefix_rows(groups: DataFrame) -> DataFrame:
-    """One row per group and prefix shingle."""
+            sizes, prints, groups, bits = [], [], [], []
+            for s in ordered_sets(batch.column("text"), words, levels.value):
+                sizes.append(len(s))
+                prints.append(np.array([mix(s).sum(), mix(s ^ np.uint64(0x5555555555555555)).sum()]).tobytes())
+                groups.append(set_prefix(s, percent)[1])
+                odd = np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                bits.append(np.packbits(odd.astype(np.uint8)))
+            flat = np.concatenate([np.zeros(0, np.uint8), *bits]).view(np.int64)
+            at = np.arange(len(sizes) + 1, dtype=np.int32) * (PARITY_BITS // 64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
+                 pa.array(groups, pa.int64()), pa.ListArray.from_arrays(pa.array(at), pa.array(flat))],
+                ["row", "doc_id", "n", "print", "grp", "bits"])
+
+    return docs.select("row", "doc_id", "text").mapInArrow(
+        reduce, "row long, doc_id long, n long, print binary, grp long, bits array<long>")
+
+
+def _prefix_rows(docs: DataFrame, words: int, percent: int, levels: Broadcast) -> DataFrame:
+    """Group and prefix shingle, once for all texts of a group in the same batch."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                blobs = part.column("prefix").to_pylist()
-                lengths = [len(b) // 8 for b in blobs]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(b"".join(blobs), np.int64)),
-                     pa.array(np.repeat(part.column("grp").to_numpy(), lengths)),
-                     pa.array(np.repeat(part.column("n").to_numpy(), lengths))], ["token", "grp", "n"])
-
-    return groups.select("grp", "n", "prefix").mapInArrow(unpack, "token long, grp long, n long")
+        def rows(prefixes: dict[int, np.ndarray]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(list(prefixes.values())).view(np.int64)),
+                 pa.array(np.repeat(np.array(list(prefixes), np.int64), [len(p) for p in prefixes.values()]))],
+                ["token", "grp"])
 
-
-def verified_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose shingle sets are similar enough."""
+        for batch in batches:
+            seen, prefixes, size = set(), {}, 0
+            for s in ordered_sets(batch.column("text"), words, levels.value):
+                prefix, group = set_prefix(s, percent)
+                if len(s) and group not in seen:
+                    seen.add(group)
+                    prefixes[group] = prefix
+                    size += len(prefix)
+                if size > 500_000:
+                    yield rows(prefixes)
+                    prefixes, size = {}, 0
+            if prefixes:
+                yield rows(prefixes)
+
+    return docs.select("text").mapInArrow(unpack, "token long, grp long")
+
+
+def verified_links(spark: SparkSession, pairs: DataFrame, sets: DataFrame, docs: DataFrame,
+                   words: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose shingle sets are similar enough.
+
+    Two sets differ in at least as many shingles as their parity bits differ in places,
+    which rules most pairs out before any text is read.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,9 +176,21 @@ def verified_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
                     similar.append(100 * shared >= percent * (len(both) - shared))
                 yield part.select(["a", "b"]).filter(pa.array(similar))
 
+    side = lambda c: sets.select(*[F.col(x).alias(y) for x, y in (("set", c), ("n", f"n_{c}"), ("bits", f"bits_{c}"))])
+    apart = "aggregate(zip_with(bits_a, bits_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
+    pairs = stored(spark, pairs.join(side("a"), "a").join(side("b"), "b").filter(
+        f"{100 + percent} * {apart} <= {100 - percent} * (n_a + n_b)").select("a", "b"), "pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    texts = stored(spark, docs.select("row", "text").join(sized(involved), "row", "left_semi").dropDuplicates(["row"]), "texts")
     known = lambda c: texts.select(F.col("row").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(known("a"), "a").join(known("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        compare, "a long, b long")
+    return stored(spark, pairs.join(known("a"), "a").join(known("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
+        compare, "a long, b long"), "links")
+
+
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = work_path(spark, f"near-{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fits(a: str, b: str, percent: int) -> str:
@@ -163,43 +205,36 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     ``doc_id``).
     """
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = work_path(spark, f"near-{name}")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    rows = stored(shingle_prefixes(docs, words, percent), "prefixes")
-    sets = rows.filter("n > 0").groupBy("print", "n").agg(F.min("row").alias("set"), F.min_by("prefix", "row").alias("prefix"))
-    sets = stored(sets, "sets")
-    members = sets.select("set", "n", F.xxhash64("n", "prefix").alias("key"))
-    groups = sets.groupBy("n", "prefix").agg(F.min("set").alias("grp"))
-    members = stored(members.join(groups.select("grp", F.xxhash64("n", "prefix").alias("key")), "key").drop("key"), "members")
-    index = _prefix_rows(groups).repartition("token")
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    levels = spark.sparkContext.broadcast(prefix_levels(shingle_counts(docs, words)))
+    rows = stored(spark, shingle_sets(docs, words, percent, levels), "rows")
+    sets = stored(spark, rows.filter("n > 0").groupBy("print", "n").agg(
+        F.min("row").alias("set"), F.first("grp").alias("grp"), F.first("bits").alias("bits")), "sets")
+    groups = stored(spark, sets.groupBy("grp").agg(F.min("set").alias("head"), F.first("n").alias("n")), "groups")
+    members = stored(spark, sets.select("set", "n", "grp").join(groups.select("grp", "head"), "grp"), "members")
+    index = _prefix_rows(docs, words, percent, levels).repartition("token")
     shared = index.groupBy("token").agg(F.min("grp").alias("centre"), F.max("grp").alias("other")).filter("centre <> other")
-    index = stored(index.join(shared.select("token", "centre"), "token"), "index")
-
-    sizes = members.select(F.col("set").alias("a"), F.col("n").alias("n_a"))
-    to_centre = (index.filter("grp <> centre").select(F.col("centre").alias("a"), F.col("grp").alias("b"), F.col("n").alias("n_b"))
-                 .distinct().join(sizes, "a").filter(_fits("n_a", "n_b", percent)).select("a", "b"))
-    in_group = members.filter("set <> grp").select(F.col("grp").alias("a"), F.col("set").alias("b"))
-    involved = index.select("grp").distinct().join(members, "grp").select("set").union(
-        in_group.select("a")).union(in_group.select("b")).distinct().withColumnRenamed("set", "row")
-    texts = stored(docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(involved, "row", "left_semi")
-                   .dropDuplicates(["row"]), "texts")
-    near = stored(verified_links(to_centre.union(in_group).distinct(), texts, words, percent), "links")
+    index = stored(spark, index.join(shared.select("token", "centre"), "token").distinct(), "index")
+
+    head = lambda c, s: groups.select(F.col("grp").alias(c), F.col("head").alias(s), F.col("n").alias(f"n_{s}"))
+    to_centre = (index.filter("grp <> centre").select("centre", "grp").distinct()
+                 .join(head("centre", "a"), "centre").join(head("grp", "b"), "grp")
+                 .filter(_fits("n_a", "n_b", percent)).select("a", "b"))
+    in_group = members.filter("set <> head").select(F.col("head").alias("a"), F.col("set").alias("b"))
+    near = verified_links(spark, to_centre.union(in_group), sets, docs, words, percent)
     parts = connected_components(spark, near)
 
     placed = (members.join(parts.withColumnRenamed("node", "set"), "set", "left")
               .select("set", "n", "grp", F.coalesce("component", "set").alias("part")))
     tokens = index.select("token", "grp").union(
-        members.filter("set <> grp").select("grp", "grp").distinct())
+        members.filter("set <> head").select(F.col("grp").alias("token"), "grp").distinct())
     open_rows = tokens.join(placed, "grp").select("token", "set", "n", "part")
     mixed = open_rows.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q").select("token")
-    open_rows = stored(open_rows.join(mixed, "token"), "open")
+    open_rows = stored(spark, open_rows.join(mixed, "token"), "open")
     sides = [open_rows.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "part")]) for s in "ab"]
     across = (sides[0].join(sides[1], "token").filter("part_a < part_b").filter(_fits("n_a", "n_b", percent))
               .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
-    links = near.union(stored(verified_links(across, texts, words, percent), "links"))
+    links = near.union(verified_links(spark, across, sets, docs, words, percent))
     parts = connected_components(spark, links).withColumnRenamed("node", "set")
 
     named = (rows.join(sets.select("print", "n", "set"), ["print", "n"], "left").join(parts, "set", "left")
