@@ -35,8 +35,6 @@ from tarmac.session import work_path
 _SLICES, _SLICE = 64, 2 ** 14
 #: Hashed counters of the frequency sketch.
 COUNTERS = _SLICES * _SLICE
-#: Places of a set's parity bits; each tells whether an odd number of shingles falls on it.
-PARITY_BITS = 1024
 
 
 def document_shingles(column: pa.Array | pa.ChunkedArray, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -103,6 +101,13 @@ def set_prefix(s: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     return prefix, int(mix(np.array([mix(prefix + mix(place)).sum() + np.uint64(len(s))])).view(np.int64)[0])
 
 
+def parity_bits(s: np.ndarray) -> np.ndarray:
+    """Packed bits, two to four a shingle; each tells whether an odd number of shingles falls on it."""
+    width = max(64, 1 << (2 * len(s) - 1).bit_length()) if len(s) else 64
+    odd = np.bincount((s % np.uint64(width)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int, levels: Broadcast) -> DataFrame:
     """``row``, ``doc_id``, set size ``n``, set fingerprint, group ``grp`` and parity ``bits`` of every document."""
 
@@ -113,10 +118,9 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, levels: Broadcast) -
                 sizes.append(len(s))
                 prints.append(np.array([mix(s).sum(), mix(s ^ np.uint64(0x5555555555555555)).sum()]).tobytes())
                 groups.append(set_prefix(s, percent)[1])
-                odd = np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
-                bits.append(np.packbits(odd.astype(np.uint8)))
-            flat = np.concatenate([np.zeros(0, np.uint8), *bits]).view(np.int64)
-            at = np.arange(len(sizes) + 1, dtype=np.int32) * (PARITY_BITS // 64)
+                bits.append(parity_bits(s))
+            flat = np.concatenate([np.zeros(0, np.int64), *bits])
+            at = np.append(0, np.cumsum([len(b) for b in bits])).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
                  pa.array(groups, pa.int64()), pa.ListArray.from_arrays(pa.array(at), pa.array(flat))],
@@ -158,7 +162,8 @@ def verified_links(spark: SparkSession, pairs: DataFrame, sets: DataFrame, docs:
     """Those of the pairs ``a``, ``b`` whose shingle sets are similar enough.
 
     Two sets differ in at least as many shingles as their parity bits differ in places,
-    which rules most pairs out before any text is read.
+    which rules most pairs out before any text is read.  Sizes of a pair are close, so one
+    side has at most twice the bits of the other; its halves are then laid on each other.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +182,10 @@ def verified_links(spark: SparkSession, pairs: DataFrame, sets: DataFrame, docs:
                 yield part.select(["a", "b"]).filter(pa.array(similar))
 
     side = lambda c: sets.select(*[F.col(x).alias(y) for x, y in (("set", c), ("n", f"n_{c}"), ("bits", f"bits_{c}"))])
-    apart = "aggregate(zip_with(bits_a, bits_b, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)"
+    half = lambda c, other: (f"if(size({c}) > size({other}), zip_with(slice({c}, 1, size({other})), "
+                             f"slice({c}, size({other}) + 1, size({other})), (x, y) -> x ^ y), {c})")
+    apart = (f"aggregate(zip_with({half('bits_a', 'bits_b')}, {half('bits_b', 'bits_a')}, "
+             "(x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
     pairs = stored(spark, pairs.join(side("a"), "a").join(side("b"), "b").filter(
         f"{100 + percent} * {apart} <= {100 - percent} * (n_a + n_b)").select("a", "b"), "pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()

@@ -143,3 +143,9 @@ def test_empty_tables_give_no_rows(spark):
                  substring_dedup.drop_repeated_words(spark, docs), byte_dedup.drop_repeated_bytes(spark, docs),
                  decontamination.benchmark_matches(spark, docs, items), sharding.shard_documents(spark, docs)):
         assert rows.count() == 0
+
+
+def test_near_copies_whose_parity_bits_differ_in_width_are_linked(spark):
+    words = [f"w{i}" for i in range(136)]
+    docs = make_docs(spark, [" ".join(words[:132]), " ".join(words), " ".join(words[40:])])
+    assert [r["component_id"] for r in near_dedup.near_duplicates(spark, docs).orderBy("doc_id").collect()] == [0, 0, 2]
