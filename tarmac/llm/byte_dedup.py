@@ -24,7 +24,8 @@ from tarmac.llm.repeats import Passages, byte_units, content_units, covered_unit
 from tarmac.llm.substring_dedup import marked_starts
 from tarmac.llm.wordhash import text_slices
 
-_ANCHOR_BYTES = 32
+#: Long enough that texts which share an anchor mostly share the whole string too.
+_ANCHOR_BYTES = 160
 _NONE = 256
 
 
