@@ -19,6 +19,7 @@ from tarmac.llm import (
     sharding,
     substring_dedup,
     toxicity,
+    url_filter,
 )
 
 #: Labelled documents that a classifier is fitted on at most.
@@ -26,6 +27,9 @@ TOXICITY_SAMPLE = 12_000
 QUALITY_SAMPLE = 3_000
 #: Score from which a document gets label 1.
 THRESHOLD = 0.7
+#: Sites and language sections of the page filter.
+PAGE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+              ("block", "net/es/"), ("block", "net/fr/")]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,3 +120,10 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: bytes removed because their string of 400 bytes occurs again."""
     cut = byte_dedup.drop_repeated_bytes(spark, _table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the page filter allows or blocks each page, and the rule that decides."""
+    pages = _table(spark, data_dir, "pages")
+    judged = url_filter.judge_url(spark, F.col("url"), PAGE_RULES)
+    return pages.select("page_id", judged.alias("judged")).select("page_id", "judged.*")
