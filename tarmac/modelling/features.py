@@ -157,8 +157,7 @@ def feature_pipeline(spec: FeatureSpec) -> Pipeline:
 
 
 def vectorise(prepared: DataFrame, spec: FeatureSpec, model: PipelineModel | None = None) -> tuple[DataFrame, PipelineModel]:
-    """``(_c0, features, label)`` rows, fitting the encoding on ``prepared`` unless a model is given."""
+    """``prepared`` with ``features`` and ``label``, fitting the encoding on it unless a model is given."""
     model = model or feature_pipeline(spec).fit(prepared)
-    out = model.transform(prepared).select(ROW_KEY, FEATURES, F.col(TARGET).cast("double").alias(LABEL_COL),
-                                           F.col(TARGET))
-    return out, model
+    return model.transform(prepared).select(
+        *prepared.columns, FEATURES, F.col(TARGET).cast("double").alias(LABEL_COL)), model

@@ -13,14 +13,17 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.modelling import models
+from tarmac.modelling.boosting import BinnedSample, bin_sample, fit_boosting, held_out_accuracy
 from tarmac.modelling.features import (
+    LABEL_COL,
     FeatureSpec,
     feature_matrix_long,
     modelling_rows,
@@ -45,6 +48,7 @@ DEFAULT_SEED = 7
 SAMPLE_SIZE = 300000
 #: Partitions of the prepared sample, at most some 75,000 rows each.
 TRAINING_PARTITIONS = 4
+FOLDS = 5
 
 
 @dataclass
@@ -54,10 +58,20 @@ class Prepared:
     spec: FeatureSpec
     rows: DataFrame          # modelling rows of the whole table
     balanced: DataFrame      # (_c0, classification_label)
-    sample: DataFrame        # (_c0, classification_label, features, label, split, fold), checkpointed
+    sample: DataFrame        # prepared columns with features, label, split and fold, checkpointed
     num_features: int
     sizes: dict[str, dict[int, int]]
 
+    def binned(self, held_out: Column, sets: int) -> BinnedSample:
+        """Binned columns of the sample; ``held_out`` is the training set that a row is tested in."""
+        return bin_sample(self.sample.withColumn("held_out", held_out.cast("int")), self.spec.numeric,
+                          self.spec.categorical, LABEL_COL, "held_out", sets)
+
+    @cached_property
+    def binned_folds(self) -> BinnedSample:
+        """The sample binned once for all boosted models and folds."""
+        return self.binned(F.col("fold"), FOLDS)
+
 
 def balanced_rows(flights: DataFrame, seed: int) -> DataFrame:
     """Modelling rows with both classes cut to the smaller class size, seeded."""
@@ -90,7 +104,6 @@ def prepare(flights: DataFrame, seed: int = DEFAULT_SEED, n: int = SAMPLE_SIZE,
     drawn = split_holdout(drawn, ROW_KEY, seed)
     drawn = stratified_folds(drawn, TARGET, ROW_KEY, seed)
     vectors, _ = vectorise(drawn, spec)
-    vectors = vectors.join(drawn.select(ROW_KEY, "split", "fold"), ROW_KEY)
     sample_sizes = {r[TARGET]: r["n"] for r in drawn.groupBy(TARGET).agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sample_sizes.values())
     vectors = vectors.repartition(partitions, ROW_KEY).checkpoint()
@@ -133,42 +146,50 @@ def _fit_score(name: str, train: DataFrame, test: DataFrame, seed: int, num_feat
 def holdout_score(prep: Prepared, name: str, seed: int = DEFAULT_SEED) -> dict:
     """Fit one model on the train split and score it on the valid split."""
     train = prep.sample.where(F.col("split") == "train")
-    valid = prep.sample.where(F.col("split") == "valid")
-    model, (n_valid, acc), seconds = _fit_score(name, train, valid, seed, prep.num_features)
-    out = {"model": name, "train_rows": train.count(), "valid_rows": n_valid, "accuracy": acc, "seconds": seconds}
-    if isinstance(model, models.BoostedStumpsModel):
-        out["rounds"] = model.rounds
-    return out
+    out = {"model": name, "train_rows": train.count()}
+    if name in models.BOOSTED:
+        start = time.time()
+        sample = prep.binned(F.when(F.col("split") == "valid", 0).otherwise(-1), 1)
+        model = fit_boosting(sample, models.BOOSTED[name])
+        seconds = time.time() - start
+        [(n_valid, acc)] = held_out_accuracy(sample, model)
+        out["rounds"] = model.rounds[0]
+    else:
+        valid = prep.sample.where(F.col("split") == "valid")
+        _, (n_valid, acc), seconds = _fit_score(name, train, valid, seed, prep.num_features)
+    return out | {"valid_rows": n_valid, "accuracy": acc, "seconds": seconds}
 
 
-def fold_scores(prep: Prepared, name: str, seed: int = DEFAULT_SEED, k: int = 5,
-                parallelism: int | None = None) -> tuple[list[tuple], float]:
+def fold_scores(prep: Prepared, name: str, seed: int = DEFAULT_SEED) -> tuple[list[tuple], float]:
     """Per-fold ``(model, fold, test_rows, accuracy)`` and the wall-clock seconds of all fits and scoring.
 
-    The ``k`` fits of one model are submitted from separate driver threads, as
-    Spark ML's own cross-validator does, so their Spark jobs overlap on the
-    cluster; the seconds still cover this model alone.
+    Boosted models train on all folds together.  The fits of the others are submitted
+    from separate driver threads, as Spark ML's own cross-validator does, so their
+    Spark jobs overlap on the cluster; the seconds still cover this model alone.
     """
-    workers = max(1, min(k, parallelism or k))
-
-    def one(fold: int) -> tuple:
+    def one(fold: int) -> tuple[int, float]:
         train = prep.sample.where(F.col("fold") != fold)
         test = prep.sample.where(F.col("fold") == fold)
-        _, (n, acc), _ = _fit_score(name, train, test, seed, prep.num_features)
-        return (name, fold, n, acc)
+        return _fit_score(name, train, test, seed, prep.num_features)[1]
 
     start = time.time()
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        out = list(pool.map(inheritable_thread_target(one), range(k)))
-    return sorted(out, key=lambda r: r[1]), time.time() - start
+    if name in models.BOOSTED:
+        scores = held_out_accuracy(prep.binned_folds, fit_boosting(prep.binned_folds, models.BOOSTED[name]))
+    else:
+        with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+            scores = list(pool.map(inheritable_thread_target(one), range(FOLDS)))
+    return [(name, fold, n, acc) for fold, (n, acc) in enumerate(scores)], time.time() - start
 
 
 def cross_validated_accuracy(prep: Prepared, names=models.MODEL_NAMES, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Accuracy of every model on every held-out fold."""
-    rows = []
-    for name in names:
-        scores, _ = fold_scores(prep, name, seed)
-        rows += scores
+    """Accuracy of every model on every held-out fold.
+
+    The models are fitted side by side: boosting takes many short jobs, which leave
+    most of a cluster free for the others.
+    """
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        rows = [row for scores, _ in pool.map(
+            inheritable_thread_target(lambda name: fold_scores(prep, name, seed)), names) for row in scores]
     schema = T.StructType([T.StructField("model", T.StringType()), T.StructField("fold", T.IntegerType()),
                            T.StructField("test_rows", T.LongType()), T.StructField("accuracy", T.DoubleType())])
     return prep.sample.sparkSession.createDataFrame(rows, schema)

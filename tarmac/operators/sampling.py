@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,9 +63,10 @@ def take_first(df: DataFrame, key: str, stage: str, seed: int, n: int | Mapping[
     counts locate the bucket where each group's cut falls.  While that
     boundary bucket holds more than ``max_boundary_rows`` rows it is split
     again by the next ``bits`` bits of the hash (one more counting pass over
-    the rows of that bucket only), so the final window ranks a bounded number
-    of rows per group however large the input.  Rows before the boundary
-    pass through a filter.
+    the rows of that bucket only), so the window that finds the last row taken
+    ranks a bounded number of rows per group however large the input.  The result
+    is one filter over ``df``: hash and key up to those of that last row.  ``key``
+    identifies a row; rows that share the last row's key are all taken.
     """
     by = list(by)
     ordered = df.withColumn("__h", salted_hash(key, stage, seed))
@@ -112,33 +115,32 @@ def take_first(df: DataFrame, key: str, stage: str, seed: int, n: int | Mapping[
                 state[g] = (length, b, left)
         pending = nxt
         level += 1
-    parts = []
-    for g, (length, b, left) in state.items():
-        prefix = F.shiftrightunsigned(F.col("__h"), 64 - length)
-        in_group = F.lit(True)
-        for col, v in zip(by, g):
-            in_group = in_group & (F.col(col) == F.lit(v))
-        parts.append((in_group, prefix, b, left))
-    if not parts:
+    if not state:
         return df.limit(0)
-    before = None
-    at_edge = None
-    for in_group, prefix, b, left in parts:
-        c1 = in_group & (prefix < F.lit(b))
-        c2 = in_group & (prefix == F.lit(b)) & F.lit(left > 0)
-        before = c1 if before is None else (before | c1)
-        at_edge = c2 if at_edge is None else (at_edge | c2)
-    limits = F.lit(0)
-    for in_group, _, _, left in reversed(parts):
-        limits = F.when(in_group, F.lit(left)).otherwise(limits)
-    whole = ordered.where(before)
-    w = Window.partitionBy(*by).orderBy("__h", key) if by else Window.orderBy("__h", key)
-    edge = (
-        ordered.where(at_edge)
-        .withColumn("__rn", F.row_number().over(w))
-        .where(F.col("__rn") <= limits)
-    )
-    return whole.select(*df.columns).unionByName(edge.select(*df.columns))
+
+    def in_group(g: tuple) -> Column:
+        return reduce(and_, [F.col(c) == F.lit(v) for c, v in zip(by, g)], F.lit(True))
+
+    def bucket(length: int) -> Column:
+        return F.shiftrightunsigned(F.col("__h"), 64 - length)
+
+    # the last row taken from each boundary bucket; only the rows of those buckets are ranked
+    edges = {g: edge for g, edge in state.items() if edge[2] > 0}
+    cuts: dict[tuple, tuple] = {}
+    if edges:
+        wanted_rows = reduce(or_, [in_group(g) & (bucket(length) == b) for g, (length, b, _) in edges.items()])
+        last = reduce(lambda other, g: F.when(in_group(g), F.lit(edges[g][2])).otherwise(other), edges, F.lit(0))
+        ranked = ordered.where(wanted_rows).select(*by, "__h", key, last.alias("__last")).withColumn(
+            "__rn", F.row_number().over(Window.partitionBy(*by).orderBy("__h", key)))
+        cuts = {tuple(r[c] for c in by): (r["__h"], r[key]) for r in ranked.where("__rn = __last").collect()}
+    taken = []
+    for g, (length, b, left) in state.items():
+        rows = bucket(length) < F.lit(b)
+        if left > 0:
+            h, last_key = cuts[g]
+            rows = rows | ((bucket(length) == b) & ((F.col("__h") < h) | ((F.col("__h") == h) & (F.col(key) <= last_key))))
+        taken.append(in_group(g) & rows)
+    return ordered.where(reduce(or_, taken)).select(*df.columns)
 
 
 def exact_rank(df: DataFrame, key: str, stage: str, seed: int, by: Sequence[str] = (),

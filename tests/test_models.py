@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 
-from tarmac.modelling import models
+from tarmac.modelling import boosting, models
 from tarmac.modelling.features import FEATURES, LABEL_COL
 
 
@@ -14,23 +14,77 @@ def _vectors(spark, pdf, cols):
     return VectorAssembler(inputCols=cols, outputCol=FEATURES).transform(df).select(FEATURES, LABEL_COL)
 
 
+def _binned(spark, pdf, numeric, categorical=(), sets=1):
+    pdf = pdf if "held_out" in pdf else pdf.assign(held_out=0)
+    return boosting.bin_sample(spark.createDataFrame(pdf).repartition(3), numeric, list(categorical), "label",
+                               "held_out", sets)
+
+
+def _train_accuracy(spark, pdf, method):
+    """Accuracy on the training rows: each row stands in the table once to train on and once to be tested."""
+    both = pd.concat([pdf.assign(held_out=-1), pdf.assign(held_out=0)])
+    sample = _binned(spark, both, ["x"])
+    model = boosting.fit_boosting(sample, method)
+    return model, boosting.held_out_accuracy(sample, model)[0]
+
+
 def test_boosted_stumps_fit_an_interval(spark):
     # class 1 only in the middle third of x: no single threshold separates it
     x = np.linspace(0, 1, 600)
     pdf = pd.DataFrame({"x": x, "label": ((x > 1 / 3) & (x < 2 / 3)).astype(float)})
-    data = _vectors(spark, pdf, ["x"])
-    stump = models.BoostedStumps(rounds=1).fit(data)
-    _, acc1 = models.accuracy(stump.transform(data))
-    boosted = models.BoostedStumps(rounds=20).fit(data)
-    _, acc = models.accuracy(boosted.transform(data))
-    assert boosted.rounds > 1
+    _, (_, acc1) = _train_accuracy(spark, pdf, boosting.StumpBoosting(rounds=1))
+    boosted, (n, acc) = _train_accuracy(spark, pdf, boosting.StumpBoosting(rounds=20))
+    assert n == 600 and boosted.rounds[0] > 1
     assert acc > acc1 and acc >= 0.95
 
 
 def test_boosting_stops_on_a_perfect_stump(spark):
     pdf = pd.DataFrame({"x": [0.0, 1.0, 2.0, 3.0], "label": [0.0, 0.0, 1.0, 1.0]})
-    model = models.BoostedStumps(rounds=10).fit(_vectors(spark, pdf, ["x"]))
-    assert model.rounds == 1
+    model, (_, acc) = _train_accuracy(spark, pdf, boosting.StumpBoosting(rounds=10))
+    assert model.rounds == [1] and acc == 1
+
+
+def test_boosting_stops_when_no_stump_helps(spark):
+    pdf = pd.DataFrame({"x": [0.0, 0.0, 1.0, 1.0], "label": [0.0, 1.0, 0.0, 1.0]})
+    model, (_, acc) = _train_accuracy(spark, pdf, boosting.StumpBoosting(rounds=10))
+    assert model.rounds == [0] and acc == 0.5
+
+
+def _regression_tree(x, target, depth):
+    """Mean target of every row's leaf in a tree that tries every split of every column in turn."""
+    best = (((target - target.mean()) ** 2).sum() - 1e-9, None)
+    for column in range(x.shape[1]):
+        for value in np.unique(x[:, column])[:-1]:
+            left = x[:, column] <= value
+            loss = sum(((target[side] - target[side].mean()) ** 2).sum() for side in (left, ~left))
+            best = min(best, (loss, (column, value)), key=lambda found: found[0])
+    if best[1] is None or not depth:
+        return np.full(len(target), target.mean())
+    left = x[:, best[1][0]] <= best[1][1]
+    out = np.empty(len(target))
+    out[left], out[~left] = (_regression_tree(x[side], target[side], depth - 1) for side in (left, ~left))
+    return out
+
+
+def test_gradient_boosting_equals_exhaustive_trees_in_every_set(spark):
+    r = np.random.default_rng(4)
+    n = 90
+    x, group = r.permuted(np.tile(np.arange(n, dtype=float), (2, 1)), axis=1).T, r.choice(["p", "q", "r"], n)
+    label = (x[:, 0] + 40 * (group == "q") + r.normal(0, 20, n) > 60).astype(float)
+    held_out = np.arange(n) % 3
+    pdf = pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "c": group, "label": label, "held_out": held_out})
+    sample = _binned(spark, pdf, ["a", "b"], ["c"], sets=3)
+    assert min(sample.sizes[:2]) >= n      # every value has a bin of its own
+    model = boosting.fit_boosting(sample, boosting.GradientBoosting(rounds=13, depth=2, rate=0.5))
+    blocks = sample.blocks.map(lambda b: boosting._vote(b, model.trees, np.array([False, False, True]))).collect()
+    found = {(b.codes[0, i], b.codes[1, i]): b.votes[:, i] for b in blocks for i in range(len(b.label))}
+    indicators = np.column_stack([x, *[(group == v).astype(float) for v in "pqr"]])
+    for s in range(3):
+        train, votes = held_out != s, np.zeros((held_out != s).sum())
+        for _ in range(13):
+            votes += 2 * _regression_tree(indicators[train], label[train] - 1 / (1 + np.exp(-votes)), 2)
+        got = [found[a, b][s] for a, b in x[train]]
+        assert np.allclose(got, votes, atol=1e-8)
 
 
 def test_gaussian_nb_parameters_match_numpy(spark):
