@@ -15,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from tarmac.jobs import modelling, profiling, reports, runs, streaming
+from tarmac.jobs import deliveries, modelling, profiling, reports, runs, streaming
 
-_MODULES = [reports, profiling, modelling, streaming, runs]
+_MODULES = [reports, profiling, modelling, deliveries, streaming, runs]
 
 
 def available_jobs() -> dict:

@@ -181,3 +181,8 @@ def route_delay_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_overrun_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule overruns per distance range and departure hour, as SQL over named views."""
     return sql.flight_sql(load_flights(spark, data_dir))
+
+
+def aircraft_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late aircraft leave after a late and after a punctual arrival, per carrier."""
+    return reports.aircraft_delay_carryover(load_flights(spark, data_dir))

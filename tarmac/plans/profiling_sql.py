@@ -170,6 +170,18 @@ def _typed(c: str) -> str:
 
 INGEST_FLIGHTS_CSV_SQL = "SELECT " + ",\n  ".join(_typed(c) for c in COLUMN_NAMES) + "\nFROM ontime_csv"
 
+# Distinct raw lines with the first reason that keeps them out of the flight table.
+CURATE_FLIGHTS_CSV_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM ontime_csv),
+typed AS (SELECT {", ".join(_typed(c) for c in COLUMN_NAMES)} FROM lines)
+SELECT _c0, CASE
+  WHEN _c0 IS NULL OR count(*) OVER (PARTITION BY _c0) > 1 THEN 'row_index'
+  WHEN TaxiIn IS NULL AND Diverted = 0 AND CancellationCode = 'N' THEN 'taxi_in'
+  WHEN TaxiOut IS NULL AND CancellationCode = 'N' THEN 'taxi_out'
+  WHEN CRSElapsedTime IS NULL AND Diverted = 0 THEN 'scheduled_time' END AS reason
+FROM typed
+"""
+
 # Flights neither cancelled nor diverted, with the binary delay target.
 _BINARY_CTE = """
 WITH b AS (

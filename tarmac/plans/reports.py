@@ -462,3 +462,34 @@ def carrier_monthly_delay(flights: DataFrame) -> DataFrame:
         )
         .orderBy("UniqueCarrier", "Year", "Month")
     )
+
+
+# --------------------------------------------------------------------------
+# Delays carried over by an aircraft
+# --------------------------------------------------------------------------
+
+NO_TAIL_NUMBER = ["0", "000000", "UNKNOW", "N/A", "-", "NONE"]
+
+
+def aircraft_delay_carryover(flights: DataFrame, threshold: float = 15) -> DataFrame:
+    """Per carrier, how late flights leave after a late and after a punctual arrival of their aircraft.
+
+    A flight follows the one that its aircraft was scheduled to leave with before it on
+    the same day.  Flights recorded twice count once, and those without a plausible tail
+    number don't count.  Flights scheduled for the same minute follow the same flight,
+    so the window is a range of departure times, not of rows.
+    """
+    day = ["Year", "Month", "DayofMonth"]
+    flown = flights.where(completed() & null_if_nan("ArrDelay").isNotNull() & null_if_nan("DepDelay").isNotNull()
+                          & F.col("CRSDepTime").isNotNull()
+                          & (F.length("TailNum") <= 10) & ~F.col("TailNum").isin(*NO_TAIL_NUMBER))
+    once = flown.groupBy(*day, "UniqueCarrier", "FlightNum", "Origin", "Dest", "CRSDepTime").agg(
+        F.min_by(F.struct("_c0", "TailNum", "ArrDelay", "DepDelay"), "_c0").alias("f")).select(
+        *day, "UniqueCarrier", "CRSDepTime", "f.*")
+    earlier = Window.partitionBy("TailNum", *day).orderBy("CRSDepTime").rangeBetween(Window.unboundedPreceding, -1)
+    latest = F.max(F.struct("CRSDepTime", (-F.col("_c0")).alias("first"), "ArrDelay")).over(earlier)
+    after_late = F.col("before") > threshold
+    return (once.withColumn("before", latest["ArrDelay"]).where("before IS NOT NULL").groupBy("UniqueCarrier").agg(
+        F.count_if(after_late).alias("after_late"), F.count_if(~after_late).alias("after_punctual"),
+        F.avg(F.when(after_late, F.col("DepDelay"))).alias("delay_after_late"),
+        F.avg(F.when(~after_late, F.col("DepDelay"))).alias("delay_after_punctual")).orderBy("UniqueCarrier"))

@@ -291,3 +291,24 @@ SELECT UniqueCarrier, Year, Month, CAST(count(*) AS BIGINT) AS flights,
   100.0 * count(*) FILTER (WHERE label = 1) / count(*) AS highly_delayed_pct
 FROM l GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
+
+AIRCRAFT_DELAY_CARRYOVER_SQL = """
+WITH kept AS (
+  SELECT *, row_number() OVER (PARTITION BY Year, Month, DayofMonth, UniqueCarrier, FlightNum, Origin, Dest, CRSDepTime
+                               ORDER BY _c0) AS copy
+  FROM ontime
+  WHERE Cancelled = 0 AND Diverted = 0 AND CRSDepTime IS NOT NULL
+    AND ArrDelay IS NOT NULL AND NOT isnan(ArrDelay) AND DepDelay IS NOT NULL AND NOT isnan(DepDelay)
+    AND length(TailNum) <= 10 AND TailNum NOT IN ('0', '000000', 'UNKNOW', 'N/A', '-', 'NONE')
+), f AS (SELECT * FROM kept WHERE copy = 1), pairs AS (
+  SELECT f.UniqueCarrier, f.DepDelay, p.ArrDelay AS before,
+         row_number() OVER (PARTITION BY f._c0 ORDER BY p.CRSDepTime DESC, p._c0) AS nearness
+  FROM f JOIN f p ON f.TailNum = p.TailNum AND f.Year = p.Year AND f.Month = p.Month
+    AND f.DayofMonth = p.DayofMonth AND p.CRSDepTime < f.CRSDepTime
+)
+SELECT UniqueCarrier, count(*) FILTER (WHERE before > 15) AS after_late,
+  count(*) FILTER (WHERE before <= 15) AS after_punctual,
+  avg(DepDelay) FILTER (WHERE before > 15) AS delay_after_late,
+  avg(DepDelay) FILTER (WHERE before <= 15) AS delay_after_punctual
+FROM pairs WHERE nearness = 1 GROUP BY 1 ORDER BY 1
+"""

@@ -46,6 +46,7 @@ CASES = [
     ("delay_causes_by_carrier", sql.DELAY_CAUSES_BY_CARRIER_SQL),
     ("cancellation_codes_by_carrier", sql.CANCELLATION_CODES_BY_CARRIER_SQL),
     ("carrier_monthly_delay", sql.CARRIER_MONTHLY_DELAY_SQL),
+    ("aircraft_delay_carryover", sql.AIRCRAFT_DELAY_CARRYOVER_SQL),
 ]
 
 UNORDERED = {"schedule_features", "outcome_label3"}
