@@ -6,11 +6,15 @@ order, frequent ones last; linked sets of similar size then share a shingle amon
 their first fifth (the prefix).
 
 Documents with equal sets count once.  Those with identical prefix and size form
-one group.  Groups that share a prefix shingle and fit in size are paired, expanded
-to their members, and the members' sets are compared in full.  This happens twice:
-first every member meets only the centre of its group and of each shared shingle;
-then only members of different components still meet.  A group of near copies thus
-costs comparisons in proportion to its size, and no link between components is lost.
+one group.  Groups that share a prefix shingle are paired, expanded to their members,
+and the members' sets are compared in full.  This happens twice: first every member
+meets only the centre of its group and of each shared shingle; then only members of
+different components still meet.  The first shingle that two sets share also bounds
+how much they have in common, by its places in both: what comes before it is not
+shared.  Pairs below the bound never meet.  The centre is the set with the least before
+the shingle, so it links with most of those that share a common passage.  A group of
+near copies thus costs comparisons in proportion to its size, and no link between
+components is lost.
 
 Defined results: a text of fewer than five words is one shingle; a null text or one
 without words has no shingles and links with nothing; a null ``doc_id`` takes part but
@@ -131,30 +135,34 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, levels: Broadcast) -
 
 
 def _prefix_rows(docs: DataFrame, words: int, percent: int, levels: Broadcast) -> DataFrame:
-    """Group and prefix shingle, once for all texts of a group in the same batch."""
+    """Group, prefix shingle, its ``place`` in the set and set size ``n``, once for all texts of a group in a batch."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(prefixes: dict[int, np.ndarray]) -> pa.RecordBatch:
+        def rows(prefixes: dict[int, np.ndarray], sizes: list[int]) -> pa.RecordBatch:
+            lengths = [len(p) for p in prefixes.values()]
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(list(prefixes.values())).view(np.int64)),
-                 pa.array(np.repeat(np.array(list(prefixes), np.int64), [len(p) for p in prefixes.values()]))],
-                ["token", "grp"])
+                 pa.array(np.repeat(np.array(list(prefixes), np.int64), lengths)),
+                 pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in lengths])),
+                 pa.array(np.repeat(np.array(sizes, np.int32), lengths))],
+                ["token", "grp", "place", "n"])
 
         for batch in batches:
-            seen, prefixes, size = set(), {}, 0
+            seen, prefixes, sizes, size = set(), {}, [], 0
             for s in ordered_sets(batch.column("text"), words, levels.value):
                 prefix, group = set_prefix(s, percent)
                 if len(s) and group not in seen:
                     seen.add(group)
                     prefixes[group] = prefix
+                    sizes.append(len(s))
                     size += len(prefix)
                 if size > 500_000:
-                    yield rows(prefixes)
-                    prefixes, size = {}, 0
+                    yield rows(prefixes, sizes)
+                    prefixes, sizes, size = {}, [], 0
             if prefixes:
-                yield rows(prefixes)
+                yield rows(prefixes, sizes)
 
-    return docs.select("text").mapInArrow(unpack, "token long, grp long")
+    return docs.select("text").mapInArrow(unpack, "token long, grp long, place int, n int")
 
 
 def verified_links(spark: SparkSession, pairs: DataFrame, sets: DataFrame, docs: DataFrame,
@@ -201,8 +209,9 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _fits(a: str, b: str, percent: int) -> str:
-    return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
+def _may_link(a: str, b: str, percent: int) -> str:
+    """Whether two sets can still be similar if the shingle at ``place_a`` and ``place_b`` is the first they share."""
+    return f"{100 + percent} * least(n_{a} - place_{a}, n_{b} - place_{b}) >= {percent} * (n_{a} + n_{b})"
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -221,26 +230,28 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, percen
     groups = stored(spark, sets.groupBy("grp").agg(F.min("set").alias("head"), F.first("n").alias("n")), "groups")
     members = stored(spark, sets.select("set", "n", "grp").join(groups.select("grp", "head"), "grp"), "members")
     index = _prefix_rows(docs, words, percent, levels).repartition("token")
-    shared = index.groupBy("token").agg(F.min("grp").alias("centre"), F.max("grp").alias("other")).filter("centre <> other")
-    index = stored(spark, index.join(shared.select("token", "centre"), "token").distinct(), "index")
-
-    head = lambda c, s: groups.select(F.col("grp").alias(c), F.col("head").alias(s), F.col("n").alias(f"n_{s}"))
-    to_centre = (index.filter("grp <> centre").select("centre", "grp").distinct()
-                 .join(head("centre", "a"), "centre").join(head("grp", "b"), "grp")
-                 .filter(_fits("n_a", "n_b", percent)).select("a", "b"))
+    shared = index.groupBy("token").agg(
+        F.min(F.struct("place", "grp", "n")).alias("centre"), F.min("grp").alias("least"), F.max("grp").alias("most")
+    ).filter("least <> most").select("token", *[F.col(f"centre.{c}").alias(f"{c}_c") for c in ("grp", "place", "n")])
+    index = stored(spark, index.join(shared, "token").distinct(), "index")
+
+    head = lambda c, s: groups.select(F.col("grp").alias(c), F.col("head").alias(s))
+    to_centre = (index.withColumnsRenamed({"place": "place_g", "n": "n_g"}).filter("grp <> grp_c")
+                 .filter(_may_link("c", "g", percent)).select("grp_c", "grp").distinct()
+                 .join(head("grp_c", "a"), "grp_c").join(head("grp", "b"), "grp").select("a", "b"))
     in_group = members.filter("set <> head").select(F.col("head").alias("a"), F.col("set").alias("b"))
     near = verified_links(spark, to_centre.union(in_group), sets, docs, words, percent)
     parts = connected_components(spark, near)
 
     placed = (members.join(parts.withColumnRenamed("node", "set"), "set", "left")
               .select("set", "n", "grp", F.coalesce("component", "set").alias("part")))
-    tokens = index.select("token", "grp").union(
-        members.filter("set <> head").select(F.col("grp").alias("token"), "grp").distinct())
-    open_rows = tokens.join(placed, "grp").select("token", "set", "n", "part")
+    tokens = index.select("token", "grp", "place").union(
+        members.filter("set <> head").select(F.col("grp").alias("token"), "grp", F.lit(0)).distinct())
+    open_rows = tokens.join(placed, "grp").select("token", "set", "place", "n", "part")
     mixed = open_rows.groupBy("token").agg(F.min("part").alias("p"), F.max("part").alias("q")).filter("p <> q").select("token")
     open_rows = stored(spark, open_rows.join(mixed, "token"), "open")
-    sides = [open_rows.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "part")]) for s in "ab"]
-    across = (sides[0].join(sides[1], "token").filter("part_a < part_b").filter(_fits("n_a", "n_b", percent))
+    sides = [open_rows.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("set", "place", "n", "part")]) for s in "ab"]
+    across = (sides[0].join(sides[1], "token").filter("part_a < part_b").filter(_may_link("a", "b", percent))
               .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
     links = near.union(verified_links(spark, across, sets, docs, words, percent))
     parts = connected_components(spark, links).withColumnRenamed("node", "set")
