@@ -119,7 +119,7 @@ def benchmark_matches(spark: SparkSession, docs: DataFrame, items: DataFrame, le
     nothing = F.array().cast("array<string>")
     return joined.withColumn("exact", exact).select(
         "doc.*",
-        F.coalesce(F.size(F.array_remove(F.split(text, _BETWEEN_ANY_CASE), "")), F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce(F.array_size(F.array_remove(F.split(text, _BETWEEN_ANY_CASE), "")), F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce(F.array_size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(ids(F.filter("exact", lambda m: F.size(m["starts"]) > 0)), nothing).alias("item_ids"),
         F.coalesce(ids(F.col("found")), nothing).alias("near_ids"))

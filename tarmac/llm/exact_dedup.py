@@ -131,6 +131,5 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame,
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that stay, with their columns unchanged; one of several identical rows stays."""
     staying = exact_duplicates(spark, docs).filter("kept").select("locator")
-    keyed = docs.withColumn("__locator", F.xxhash64("doc_id", "text"))
-    found = keyed.join(staying.withColumnRenamed("locator", "__locator"), "__locator", "left_semi")
-    return found.dropDuplicates(["__locator"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("locator"), F.struct("*").alias("doc"))
+    return keyed.join(staying, "locator", "left_semi").dropDuplicates(["locator"]).select("doc.*")

@@ -272,6 +272,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, words: int = 5, p
     found = near_duplicates(spark, docs, words, percent)
     named = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     first = found.filter("part is not null").groupBy("part").agg(F.min(named).alias("first")).select("first.row")
-    staying = first.union(found.filter("part is null").select("row")).distinct().withColumnRenamed("row", "__row")
-    return (docs.withColumn("__row", F.xxhash64("doc_id", "text")).join(staying, "__row", "left_semi")
-            .dropDuplicates(["__row"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    staying = first.union(found.filter("part is null").select("row")).distinct()
+    return (docs.select(F.xxhash64("doc_id", "text").alias("row"), F.struct("*").alias("doc"))
+            .join(staying, "row", "left_semi").dropDuplicates(["row"]).select("doc.*"))
