@@ -3,10 +3,17 @@
 Stages run in order; each reads what the one before has stored.  Documents leave when
 they are toxic, repeat another text, nearly repeat one, or hold passages of a benchmark.
 The last stage tokenizes what remains.
+
+Defined results: a null text counts as empty; empty texts are copies of each other, so
+one of them stays; of rows that are alike in identifier and text, one stays; columns
+other than ``doc_id`` and ``text`` may have any names and pass through unchanged; an
+empty table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +21,20 @@ from tarmac.llm import bpe, decontamination, exact_dedup, jobs, near_dedup, toxi
 from tarmac.session import work_path
 
 
-def _same_columns(kept: DataFrame, docs: DataFrame) -> DataFrame:
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+def _keep(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """Documents that meet a condition on what ``operator`` adds.
+
+    Their other columns travel in one struct, so they can't clash with those it adds.
+    """
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest")
+    kept = operator(docs.select("doc_id", "text", rest)).filter(condition)
+    return kept.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below the toxicity threshold."""
-    scored = toxicity.score_toxicity(docs, jobs.toxicity_model(spark, sf_dir))
-    return _same_columns(scored.filter(F.col("toxicity") < jobs.THRESHOLD), docs)
+    model = jobs.toxicity_model(spark, sf_dir)
+    return _keep(docs, lambda d: toxicity.score_toxicity(d, model), f"toxicity < {jobs.THRESHOLD}")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return _same_columns(decontamination.benchmark_matches(spark, docs, items).filter("n_hit = 0"), docs)
+    return _keep(docs, lambda d: decontamination.benchmark_matches(spark, d, items), "n_hit = 0")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -232,4 +232,5 @@ def gaussian_nb_table(flights: DataFrame) -> DataFrame:
     rows = modelling_rows(flights)
     spec = select_features(rows)
     long = feature_matrix_long(rows, spec, with_target=True)
-    return models.gaussian_nb_parameters(long, rows.select(ROW_KEY, TARGET), spec.numeric)
+    sizes = {g[0]: n for g, n in group_sizes(rows, [TARGET]).items()}
+    return models.gaussian_nb_parameters(flights.sparkSession, long, sizes, spec.numeric)

@@ -11,8 +11,9 @@ every value in one task:
 3. only the rows inside those intervals are kept, de-duplicated to
    ``(value, count)`` and ranked with a window partitioned by target rank.
 
-If an interval still holds more distinct values than one task should sort,
-steps 1-2 repeat inside it.  Every step is a grouped or global aggregate;
+Step 2 also counts the rows below and at the sketch value nearest to the rank.  A
+frequent value is found by that alone.  If an interval still holds more rows than one
+task should sort, steps 1-2 repeat inside it.  Every step is a grouped or global aggregate;
 only grids and counts (bounded by the number of wanted ranks, not by the
 data) reach the Spark driver.
 """
@@ -43,6 +44,11 @@ def _bracket(grid_values: list[float], n: int, r: int, accuracy: int, g: int = _
     return lo, hi
 
 
+def _nearest(grid_values: list[float], n: int, r: int, g: int = _GRID) -> float:
+    """The sketch value nearest to 0-based rank ``r`` of ``n``."""
+    return grid_values[round((r + 0.5) / n * g)]
+
+
 def _in_interval(v, lo, hi):
     cond = F.lit(True)
     if lo is not None:
@@ -77,6 +83,7 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10
                  presketch: dict[str, tuple[int, list[float] | None]] | None = None) -> dict[tuple[str, int], float]:
     """Exact value at each wanted 0-based rank of each column (ascending, NULLs excluded)."""
     targets = [(c, r) for c, ranks in wanted.items() for r in sorted(set(ranks))]
+    found: dict[tuple[str, int], float] = {}
     if not targets:
         return {}
     columns = list(wanted)
@@ -85,7 +92,8 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10
     probs = F.array(*[F.lit(p) for p in _grid_probs()])
 
     for round_no in range(max_rounds):
-        open_targets = [t for t in targets if state[t][3] is None or state[t][3] > max_window_rows]
+        open_targets = [t for t in targets if t not in found
+                        and (state[t][3] is None or state[t][3] > max_window_rows)]
         if not open_targets:
             break
         # 1. sketch grid per distinct open interval (targets of a column share one at first)
@@ -116,19 +124,26 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10
             if not n or grid is None:
                 raise ValueError(f"rank {t[1]} is beyond the values of column {c}")
             b_lo, b_hi = _bracket(list(grid), n, r, accuracy)
-            brackets[t] = (b_lo, b_hi, n)
-            for b in (b_lo, b_hi):
+            near = _nearest(list(grid), n, r)
+            brackets[t] = (b_lo, b_hi, near, n)
+            for b in (b_lo, b_hi, near):
                 bounds.setdefault((c, lo, hi, b), len(bounds))
         count_aggs = []
         for (c, lo, hi, b), j in bounds.items():
             v = F.col(c).cast("double")
             inside = _in_interval(v, lo, hi) & v.isNotNull()
             count_aggs.append(F.count_if(inside & (v <= F.lit(b)) if b is not None else inside).alias(f"c{j}"))
+            if b is not None:
+                count_aggs.append(F.count_if(inside & (v < F.lit(b))).alias(f"b{j}"))
         counts = df.select(*columns).agg(*count_aggs).first()
         for t in open_targets:
             c = t[0]
             lo, hi, r, _ = state[t]
-            b_lo, b_hi, n = brackets[t]
+            b_lo, b_hi, near, n = brackets[t]
+            j = bounds[(c, lo, hi, near)]
+            if counts[f"b{j}"] <= r < counts[f"c{j}"]:
+                found[t] = near
+                continue
             at_lo = counts[f"c{bounds[(c, lo, hi, b_lo)]}"] if b_lo is not None else 0
             at_hi = counts[f"c{bounds[(c, lo, hi, b_hi)]}"]
             if r < at_lo:                      # answer at or below the lower bracket
@@ -140,6 +155,9 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10
                 state[t] = (b_hi, hi, r - at_hi, n - at_hi)
 
     # 3. exact ranks inside the narrowed intervals; targets sharing an interval share its rows
+    targets = [t for t in targets if t not in found]
+    if not targets:
+        return found
     spark = df.sparkSession
     final: dict[tuple, int] = {}
     for t in targets:
@@ -167,7 +185,7 @@ def select_ranks(df: DataFrame, wanted: dict[str, list[int]], accuracy: int = 10
         .select(F.col("k").alias("t"), "value")
         .collect()
     )
-    found = {targets[h["t"]]: h["value"] for h in hits}
+    found |= {targets[h["t"]]: h["value"] for h in hits}
     missing = [t for t in targets if t not in found]
     if missing:
         raise RuntimeError(f"exact rank selection did not resolve {missing}")

@@ -56,8 +56,7 @@ CAUSE_COLUMNS: list[str] = [
 ]
 
 # Columns known only after a flight departs or lands; they would leak the
-# outcome into a delay model.  The last-but-one name is never produced by
-# this library but stays listed so that callers passing it get it removed.
+# outcome into a delay model.
 LEAKY_COLUMNS: list[str] = [
     "Year",
     "Diverted",
@@ -74,7 +73,6 @@ LEAKY_COLUMNS: list[str] = [
     "SecurityDelay",
     "LateAircraftDelay",
     "CancellationCode",
-    "change_in_elapsed_time",
     "TailNum",
 ]
 

@@ -94,8 +94,9 @@ def test_gaussian_nb_parameters_match_numpy(spark):
     a = rng.normal(5, 2, n)
     rows = [(i, "a", float(a[i])) for i in range(n)]
     rows += [(i, "Origin_X", 1.0) for i in range(n) if i % 3 == 0]
-    long = spark.createDataFrame(rows, "_c0 long, feature string, value double")
-    params = models.gaussian_nb_parameters(long, spark.createDataFrame(labels), ["a"])
+    long = spark.createDataFrame(rows, "_c0 long, feature string, value double").join(spark.createDataFrame(labels), "_c0")
+    sizes = labels["classification_label"].value_counts().to_dict()
+    params = models.gaussian_nb_parameters(spark, long, sizes, ["a"])
     got = {(r["classification_label"], r["feature"]): r for r in params.collect()}
     y = labels["classification_label"].to_numpy()
     ind = (np.arange(n) % 3 == 0).astype(float)

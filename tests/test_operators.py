@@ -314,3 +314,14 @@ def test_exact_rank_with_narrowed_buckets_is_a_permutation(spark):
     for g in (0, 1):
         ranks = sorted(v for k, v in a.items() if k % 2 == g)
         assert ranks == list(range(1500))
+
+
+def test_a_frequent_value_needs_no_further_pass(spark, monkeypatch):
+    values = [5.0] * 6000 + [float(i) for i in range(3000)] + [None] * 10
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
+    passes, first = [], type(df).first
+    monkeypatch.setattr(type(df), "first", lambda self: passes.append(1) or first(self))
+    monkeypatch.setattr(summary.F, "explode", lambda *a: pytest.fail("rows were ranked"))
+    ordered = sorted(v for v in values if v is not None)
+    found = summary.select_ranks(df, {"v": [1000, 4500]}, max_window_rows=100)
+    assert found == {("v", r): ordered[r] for r in (1000, 4500)} and len(passes) == 2
