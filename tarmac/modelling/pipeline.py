@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -181,15 +182,16 @@ def fold_scores(prep: Prepared, name: str, seed: int = DEFAULT_SEED) -> tuple[li
     return [(name, fold, n, acc) for fold, (n, acc) in enumerate(scores)], time.time() - start
 
 
-def cross_validated_accuracy(prep: Prepared, names=models.MODEL_NAMES, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Accuracy of every model on every held-out fold.
-
-    The models are fitted side by side: boosting takes many short jobs, which leave
-    most of a cluster free for the others.
-    """
+def _side_by_side(prep: Prepared, fit: Callable[[str], tuple], names: Sequence[str]) -> list[tuple]:
+    """``fit`` of every model at once: boosting takes many short jobs, which leave most of a cluster free."""
+    prep.binned_folds.blocks.count()
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        rows = [row for scores, _ in pool.map(
-            inheritable_thread_target(lambda name: fold_scores(prep, name, seed)), names) for row in scores]
+        return list(pool.map(inheritable_thread_target(fit), names))
+
+
+def cross_validated_accuracy(prep: Prepared, names=models.MODEL_NAMES, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Accuracy of every model on every held-out fold."""
+    rows = [row for scores, _ in _side_by_side(prep, lambda name: fold_scores(prep, name, seed), names) for row in scores]
     schema = T.StructType([T.StructField("model", T.StringType()), T.StructField("fold", T.IntegerType()),
                            T.StructField("test_rows", T.LongType()), T.StructField("accuracy", T.DoubleType())])
     return prep.sample.sparkSession.createDataFrame(rows, schema)
@@ -207,15 +209,22 @@ def model_comparison(prep: Prepared, names=models.MODEL_NAMES, seed: int = DEFAU
 
 
 def delay_prediction(flights: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The whole modelling run: prepare once, cross-validate five models, then the neural holdout."""
+    """The whole modelling run: prepare once, cross-validate five models and test the network on a holdout split.
+
+    The models run side by side, so their seconds include waiting for each other;
+    ``model_comparison`` gives times that compare.
+    """
     prep = prepare(flights, seed)
     log.info("class sizes before and after balancing: %s", prep.sizes)
-    rows = []
-    for name in models.MODEL_NAMES:
+
+    def score(name: str) -> tuple[str, str, float, float]:
+        if name == "neural_classifier":
+            found = holdout_score(prep, name, seed)
+            return name, "holdout", found["accuracy"], found["seconds"]
         scores, seconds = fold_scores(prep, name, seed)
-        rows.append((name, "cv5", sum(s[3] for s in scores) / len(scores), seconds))
-    nn = holdout_score(prep, "neural_classifier", seed)
-    rows.append(("neural_classifier", "holdout", nn["accuracy"], nn["seconds"]))
+        return name, "cv5", sum(s[3] for s in scores) / len(scores), seconds
+
+    rows = _side_by_side(prep, score, [*models.MODEL_NAMES, "neural_classifier"])
     schema = T.StructType([T.StructField("model", T.StringType()), T.StructField("method", T.StringType()),
                            T.StructField("accuracy", T.DoubleType()), T.StructField("seconds", T.DoubleType())])
     return flights.sparkSession.createDataFrame(rows, schema)
