@@ -185,6 +185,11 @@ def delay_label(threshold: int = 15, arr_delay: str = "ArrDelay") -> Column:
 # Schedule features
 # --------------------------------------------------------------------------
 
+def flight_day() -> Column:
+    """The flight date as days since 1970; NULL when a part of it is missing."""
+    return F.unix_date(F.make_date("Year", "Month", "DayofMonth"))
+
+
 def hhmm_hour(column: str | Column) -> Column:
     """Hour of an HHMM clock value: 5 gives 0, 959 gives 9 and 2400 gives 24."""
     return F.floor(_c(column) / F.lit(100)).cast("int")

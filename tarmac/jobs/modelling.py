@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tarmac.modelling import features, pipeline
+from tarmac.modelling import features, importance, pipeline
 from tarmac.operators import sampling
 from tarmac.schema import ROW_KEY, TARGET
 from tarmac.sources.flights import load_flights
@@ -136,3 +136,7 @@ def delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole modelling run with every model's accuracy and seconds."""
     return pipeline.delay_prediction(load_flights(spark, data_dir), SEED)
 
+
+def delay_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by how much the accuracy of gradient boosting depends on them."""
+    return importance.feature_importance(pipeline.prepare(load_flights(spark, data_dir), SEED), SEED)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.plans import reports, sql
+from tarmac.plans import connections, reports, sql
 from tarmac.sources.flights import load_airports, load_carriers, load_flights
 
 
@@ -186,3 +186,8 @@ def schedule_overrun_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late aircraft leave after a late and after a punctual arrival, per carrier."""
     return reports.aircraft_delay_carryover(load_flights(spark, data_dir))
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections per airport and how many are missed because flights run late."""
+    return connections.missed_connections(load_flights(spark, data_dir))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.expressions import delay_label, null_if_nan
@@ -23,10 +23,14 @@ FEATURES = "features"
 LABEL_COL = "label"
 
 
+def undisrupted() -> Column:
+    """Whether neither the cancelled nor the diverted flag is 1; a missing flag counts as not 1."""
+    return ~F.coalesce(F.col("Cancelled") == 1, F.lit(False)) & ~F.coalesce(F.col("Diverted") == 1, F.lit(False))
+
+
 def drop_disrupted(flights: DataFrame) -> DataFrame:
     """Flights whose cancelled and diverted flags are not 1; a missing flag keeps the row."""
-    keep = ~F.coalesce(F.col("Cancelled") == 1, F.lit(False)) & ~F.coalesce(F.col("Diverted") == 1, F.lit(False))
-    return flights.where(keep)
+    return flights.where(undisrupted())
 
 
 def drop_leaky(df: DataFrame, leaky: list[str] | None = None) -> DataFrame:
