@@ -6,8 +6,8 @@ stream folds them into one state row per digest; the state lives in RocksDB
 on disk, never expires and is checkpointed to the shared folder, so a later run
 on the same checkpoint continues where this one ended.
 
-Equal digests are only a hit: the full bytes behind every digest are compared
-too, and texts that merely share a digest are regrouped by their bytes.
+Equal digests are only a hit: the full bytes behind every digest that occurs again are
+compared too, and texts that merely share a digest are regrouped by their bytes.
 
 Defined results: a null text counts as empty; a null ``doc_id`` loses every
 tie; of repeated rows exactly one stays; an empty table gives no rows.
@@ -15,11 +15,13 @@ tie; of repeated rows exactly one stays; an empty table gives no rows.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.llm.joins import prefiltered
 from tarmac.session import checkpoint_root, work_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,14 +37,23 @@ def sha256(content: Column) -> Column:
     return F.sha2(content.cast("binary"), 256)
 
 
+def locator() -> Column:
+    """A key of identifier and text that finds a row again: two hashes, as one alone repeats by chance among billions."""
+    return F.struct(F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit(1), "doc_id", "text").alias("b"))
+
+
 def store_arrivals(docs: DataFrame, path: str, digest: Callable[[Column], Column] = sha256) -> None:
-    """Append one narrow row per document: digest, code points, identifier and locator."""
+    """Append one narrow row per document: digest, code points, identifier and locator.
+
+    ``arrival`` is the time of the call, so ``arrival`` and ``row`` together name one row of all arrivals.
+    """
     docs.select(
         digest(squeezed(F.col("text"))).alias("digest"),
         F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_points"),
         F.col("doc_id").cast("long").alias("doc_id"),
+        F.lit(time.time_ns()).alias("arrival"),
         F.monotonically_increasing_id().alias("row"),
-        F.xxhash64("doc_id", "text").alias("locator"),
+        locator().alias("locator"),
     ).write.mode("append").parquet(path)
 
 
@@ -50,7 +61,7 @@ def _preference() -> Column:
     """Largest for the row that stays: most code points, then smallest identifier, then first row."""
     return F.struct(
         F.col("n_points"), F.bitwise_not("doc_id").alias("id_desc"),
-        F.bitwise_not("row").alias("row_desc"), F.col("locator"))
+        F.bitwise_not("arrival").alias("arrival_desc"), F.bitwise_not("row").alias("row_desc"), F.col("locator"))
 
 
 def fold_arrivals(spark: SparkSession, arrivals: str, checkpoint: str,
@@ -79,14 +90,14 @@ def fold_arrivals(spark: SparkSession, arrivals: str, checkpoint: str,
         F.col("value")[stays].alias("stays"))
 
 
-def shared_digests(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
-    """Digests behind which different bytes stand.
+def shared_digests(docs: DataFrame, hits: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
+    """Digests behind which different bytes stand; ``hits`` are those that occur more than once.
 
     Copies collapse in each task before the shuffle, so a text that fills a third
     of the table moves once per task.
     """
     content = squeezed(F.col("text"))
-    return (docs.select(digest(content).alias("digest"), content.alias("content"))
+    return (prefiltered(docs.select(digest(content).alias("digest"), content.alias("content")), hits, "digest")
             .groupBy("digest", "content").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("digest").agg(F.count(F.lit(1)).alias("contents"))
             .filter("contents > 1").select("digest"))
@@ -96,29 +107,40 @@ def _members(rows: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
     stays = F.col("stays")
     return rows.join(groups, key).select(
         "doc_id", F.bitwise_not(stays["id_desc"]).alias("keep_id"), "group_size",
-        (F.col("row") == F.bitwise_not(stays["row_desc"])).alias("kept"), "digest", "locator")
+        ((F.col("row") == F.bitwise_not(stays["row_desc"]))
+         & (F.col("arrival") == F.bitwise_not(stays["arrival_desc"]))).alias("kept"), "digest", "locator")
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame,
                      digest: Callable[[Column], Column] = sha256,
-                     files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None, folder: str | None = None,
+                     earlier: DataFrame | None = None) -> DataFrame:
     """One row per document with the document that stays for its text.
 
     Columns: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest`` and
-    ``locator`` (a hash of identifier and text that finds the row again).
+    ``locator`` (hashes of identifier and text that find the row again).
+
+    With a shared ``folder``, arrivals and state stay there.  A later call takes only the
+    new documents as ``docs`` and those of the calls before as ``earlier``, to compare
+    bytes; it folds in what is new and returns the rows of all.
     """
     checkpoint_root(spark)
-    arrivals = work_path(spark, "dedup-arrivals")
+    folder = folder or work_path(spark, "dedup")
+    arrivals = f"{folder}/arrivals"
     store_arrivals(docs, arrivals, digest)
     rows = spark.read.parquet(arrivals)
-    groups = fold_arrivals(spark, arrivals, work_path(spark, "dedup-state"), files_per_batch)
-    shared_path = work_path(spark, "dedup-shared-digests")
-    shared_digests(docs, digest).write.parquet(shared_path)
+    groups = fold_arrivals(spark, arrivals, f"{folder}/state", files_per_batch)
+    docs = docs.select("doc_id", "text")
+    if earlier is not None:
+        docs = docs.union(earlier.select("doc_id", "text"))
+    hits_path, shared_path = work_path(spark, "dedup-hits"), work_path(spark, "dedup-shared-digests")
+    groups.filter("group_size > 1").select("digest").write.parquet(hits_path)
+    shared_digests(docs, spark.read.parquet(hits_path), digest).write.parquet(shared_path)
     shared = spark.read.parquet(shared_path)
     if shared.isEmpty():
         return _members(rows, groups, ["digest"])
     contents = (docs.select(digest(squeezed(F.col("text"))).alias("digest"),
-                            F.xxhash64("doc_id", "text").alias("locator"),
+                            locator().alias("locator"),
                             squeezed(F.col("text")).alias("content"))
                 .join(shared, "digest", "left_semi").distinct())
     split = rows.join(contents, ["digest", "locator"])
@@ -131,5 +153,5 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame,
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that stay, with their columns unchanged; one of several identical rows stays."""
     staying = exact_duplicates(spark, docs).filter("kept").select("locator")
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("locator"), F.struct("*").alias("doc"))
+    keyed = docs.select(locator().alias("locator"), F.struct("*").alias("doc"))
     return keyed.join(staying, "locator", "left_semi").dropDuplicates(["locator"]).select("doc.*")

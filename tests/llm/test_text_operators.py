@@ -61,6 +61,16 @@ def test_texts_that_share_a_digest_are_told_apart(spark):
     assert {i: (r["keep_id"], r["group_size"]) for i, r in rows.items()} == {0: (2, 2), 1: (1, 1), 2: (2, 2), 3: (3, 1)}
 
 
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda content: F.length(content).cast("string")])
+def test_later_arrivals_join_the_groups_of_earlier_ones(spark, tmp_path, digest):
+    first, second = make_docs(spark, ["a b", "x"], [1, 2]), make_docs(spark, ["a b", "a b", "y"], [1, 3, 4])
+    folder = str(tmp_path / "state")
+    exact_dedup.exact_duplicates(spark, first, digest, folder=folder)
+    rows = exact_dedup.exact_duplicates(spark, second, digest, folder=folder, earlier=first).collect()
+    found = sorted((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in rows)
+    assert found == [(1, 1, 3, False), (1, 1, 3, True), (2, 2, 1, True), (3, 1, 3, False), (4, 4, 1, True)]
+
+
 def test_near_duplicates_equal_all_pairs(spark, texts):
     def shingles(t):
         w = (t or "").encode().lower().split()
@@ -92,16 +102,18 @@ def test_repeated_word_passages(spark, texts, limits):
     assert {i: (r["n_words"], r["n_removed"], r["kept"]) for i, r in found.items()} == want
 
 
-@pytest.mark.parametrize("limits", [{}, {"most_in_group": 2}])
-def test_repeated_byte_strings(spark, texts, limits):
+@pytest.mark.parametrize("length,limits", [(100, {}), (100, {"most_in_group": 2}), (400, {})])
+def test_repeated_byte_strings(spark, texts, length, limits):
     data = [(t or "").encode() for t in texts]
-    count = Counter(d[k:k + 100] for d in data for k in range(len(d) - 99))
-    found = by_id(byte_dedup.drop_repeated_bytes(spark, make_docs(spark, texts), length=100, **limits))
+    count = Counter(d[k:k + length] for d in data for k in range(len(d) - length + 1))
+    found = by_id(byte_dedup.drop_repeated_bytes(spark, make_docs(spark, texts), length=length, **limits))
+    assert length == 100 or any(r["n_removed"] for r in found.values())
     for i, d in enumerate(data):
         gone = set()
-        for k in range(len(d) - 99):
-            gone |= set(range(k, k + 100)) if count[d[k:k + 100]] > 1 else set()
-        assert found[i]["n_removed"] == len(gone)
+        for k in range(len(d) - length + 1):
+            gone |= set(range(k, k + length)) if count[d[k:k + length]] > 1 else set()
+        assert (found[i]["n_bytes"], found[i]["n_removed"]) == (len(d), len(gone))
+        assert found[i]["n_spans"] == sum(k - 1 not in gone for k in gone)
         assert bytes(found[i]["kept"]) == bytes(b for k, b in enumerate(d) if k not in gone)
 
 
