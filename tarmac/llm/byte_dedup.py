@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.repeats import Passages, byte_units, content_units, covered_units, repeated_passages
+from tarmac.llm.repeats import (
+    Passages,
+    byte_units,
+    content_units,
+    covered_units,
+    cut_column,
+    per_text,
+    repeated_passages,
+)
 from tarmac.llm.substring_dedup import marked_starts
 from tarmac.llm.wordhash import text_slices
 
@@ -87,17 +95,15 @@ def drop_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = 400,
         for batch in batches:
             found = batch.column("spans")
             for texts in text_slices(batch.column("text")):
-                sizes, removed, runs, kept = np.diff(texts.bounds), [], [], []
-                for i, n in enumerate(sizes):
-                    data = texts.data[texts.bounds[i]:texts.bounds[i + 1]]
-                    spans = found[texts.first + i].as_py()
-                    gone = covered_units(spans, int(n), length) if spans else np.zeros(n, dtype=bool)
-                    removed.append(int(gone.sum()))
-                    runs.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
-                    kept.append(data[~gone].tobytes())
+                n = len(texts.bounds) - 1
+                gone = covered_units(found.slice(texts.first, n), texts.bounds, length)
+                begins = gone & ~np.append(False, gone[:-1])[:len(gone)]
+                first = texts.bounds[:-1][np.diff(texts.bounds) > 0]
+                begins[first] = gone[first]
+                sizes, removed = np.diff(texts.bounds), per_text(gone, texts.bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(texts.first, len(sizes)), pa.array(sizes.astype(np.int64)),
-                     pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
+                    [batch.column("doc_id").slice(texts.first, n), pa.array(sizes), pa.array(removed),
+                     pa.array(per_text(begins, texts.bounds)), cut_column(pa.binary(), texts.data[~gone], sizes - removed)],
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return keyed.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(

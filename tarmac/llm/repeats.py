@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,17 +250,31 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, passages: Passages,
     return spans.union(everything).groupBy("row").agg(F.collect_list(F.struct("base", "at", "starts")).alias("spans"))
 
 
-def covered_units(spans: list[dict], n: int, length: int) -> np.ndarray:
-    """Which of ``n`` units lie in a repeated passage; spans without ``starts`` repeat as a whole."""
-    edges = np.zeros(n + 1, dtype=np.int64)
-    for s in spans:
-        if s["starts"] is None:
-            first, last = s["base"], min(n, s["at"] + length) - length
-            if last >= first:
-                edges[first] += 1
-                edges[last + length] -= 1
-        else:
-            starts = s["base"] + np.array(s["starts"], dtype=np.int64)
-            np.add.at(edges, starts, 1)
-            np.add.at(edges, starts + length, -1)
-    return np.cumsum(edges[:-1]) > 0
+def covered_units(spans: pa.ListArray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """Which units of a slice of texts lie in a repeated passage.
+
+    ``spans`` has one entry per text, null without any; ``bounds`` gives the units of each
+    text.  Spans without ``starts`` repeat as a whole.
+    """
+    flat = spans.flatten()
+    text = np.repeat(np.arange(len(spans)), pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
+    base, at = (flat.field(c).to_numpy().astype(np.int64) for c in ("base", "at"))
+    starts = flat.field("starts")
+    listed = np.repeat(bounds[text] + base, pc.fill_null(pc.list_value_length(starts), 0).to_numpy()) + starts.flatten().to_numpy()
+    last = np.minimum(np.diff(bounds)[text], at + length) - length
+    whole = starts.is_null().to_numpy(zero_copy_only=False) & (last >= base)
+    first = np.concatenate([listed, (bounds[text] + base)[whole]])
+    end = np.concatenate([listed, (bounds[text] + last)[whole]]) + length
+    n = int(bounds[-1]) + 1
+    return np.cumsum(np.bincount(first, minlength=n) - np.bincount(end, minlength=n))[:-1] > 0
+
+
+def per_text(amounts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of the amounts that belong to each text."""
+    return np.diff(np.append(0, np.cumsum(amounts, dtype=np.int64))[bounds])
+
+
+def cut_column(kind: pa.DataType, data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A column of texts whose bytes stand one after the other in ``data``."""
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(kind, len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])

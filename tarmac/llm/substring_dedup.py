@@ -21,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.repeats import Passages, content_units, covered_units, repeated_passages, word_units
+from tarmac.llm.repeats import (
+    Passages,
+    content_units,
+    covered_units,
+    cut_column,
+    per_text,
+    repeated_passages,
+    word_units,
+)
 from tarmac.llm.wordhash import ByteHasher, gather, mix, text_slices
 
 _ANCHOR_WORDS = 8
@@ -98,22 +106,21 @@ def drop_repeated_words(spark: SparkSession, docs: DataFrame, length: int = 20,
             found = batch.column("spans")
             for texts in text_slices(batch.column("text")):
                 units = word_units(texts, hasher)
-                sizes, removed, kept = np.diff(units.bounds), [], []
-                for i, n in enumerate(sizes):
-                    words = slice(units.bounds[i], units.bounds[i + 1])
-                    spans = found[texts.first + i].as_py()
-                    stays = ~covered_units(spans, int(n), length) if spans else np.ones(n, dtype=bool)
-                    start, end = units.start[words][stays], units.end[words][stays]
-                    spaced = np.full(int((end - start + 1).sum()), 0x20, dtype=np.uint8)
-                    gaps = np.cumsum(end - start + 1) - 1
-                    letters = np.ones(len(spaced), dtype=bool)
-                    letters[gaps] = False
-                    spaced[letters] = gather(texts.data, start, end - start)
-                    removed.append(int(n - stays.sum()))
-                    kept.append(spaced[:-1].tobytes().decode())
+                n = len(texts.bounds) - 1
+                stays = ~covered_units(found.slice(texts.first, n), units.bounds, length)
+                size = (units.end - units.start)[stays]
+                left = per_text(stays, units.bounds)
+                spaced = np.full(int((size + 1).sum()), 0x20, dtype=np.uint8)
+                gaps = np.cumsum(size + 1) - 1
+                letters = np.ones(len(spaced), dtype=bool)
+                letters[gaps] = False
+                spaced[letters] = gather(texts.data, units.start[stays], size)
+                last = gaps[(np.cumsum(left) - 1)[left > 0]]
+                lengths = per_text(np.where(stays, units.end - units.start + 1, 0), units.bounds) - (left > 0)
+                words = np.diff(units.bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(texts.first, len(sizes)), pa.array(sizes.astype(np.int64)),
-                     pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                    [batch.column("doc_id").slice(texts.first, n), pa.array(words), pa.array(words - left),
+                     cut_column(pa.string(), np.delete(spaced, last), lengths)],
                     ["doc_id", "n_words", "n_removed", "kept"])
 
     return keyed.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(
