@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 
-from tarmac.modelling import boosting, models
+from tarmac.modelling import boosting, forest, models
 from tarmac.modelling.features import FEATURES, LABEL_COL
 
 
@@ -87,6 +87,32 @@ def test_gradient_boosting_equals_exhaustive_trees_in_every_set(spark):
         assert np.allclose(got, votes, atol=1e-8)
 
 
+def test_forest_learns_intervals_and_categories_however_its_branches_are_dealt(spark):
+    # class 1 only inside an interval of x, or for one category: no single split separates it
+    r = np.random.default_rng(3)
+    n = 1500
+    x, group = r.uniform(size=n), r.choice(["p", "q", "r"], n)
+    label = (((x > 0.3) & (x < 0.6)) | (group == "q")).astype(float)
+    pdf = pd.DataFrame({"x": x, "c": group, "label": label, "held_out": np.arange(n) % 3})
+    sample = _binned(spark, pdf, ["x"], ["c"], sets=3)
+    grower = forest.RandomForest(trees=15, seed=2)
+    for most_rows in (forest.MOST_ROWS, 300):      # whole trees in one task, and upper levels split by sums
+        found = grower.held_out_accuracy(sample, most_rows)
+        assert [rows for rows, _ in found] == [500] * 3
+        assert min(accuracy for _, accuracy in found) >= 0.97
+
+
+def test_forest_finds_the_purest_split():
+    features = forest.Features(np.array([4, 3]), np.array([False, True]))
+    codes = np.array([[0, 1, 2, 3, 0, 1], [0, 0, 1, 2, 1, 2]])
+    weight, late = np.array([1, 2, 1, 1, 3, 1.0]), np.array([0, 0, 1, 1, 1, 0.0])
+    node, drawn = np.array([0, 0, 0, 0, 1, 1]), np.array([[0, 1, 2], [2, 1, 3]])
+    amounts = np.stack([weight * late, weight])
+    whole = np.stack([np.bincount(node, a) for a in amounts])
+    column, code, splits = forest._best_splits(features, forest._add_up(features, codes, node, amounts, drawn), whole, drawn)
+    assert splits.all() and (column[0], code[0]) == (0, 1) and (column[1], code[1]) == (1, 1)
+
+
 def test_gaussian_nb_parameters_match_numpy(spark):
     rng = np.random.default_rng(2)
     n = 200
