@@ -55,3 +55,19 @@ def test_varying_columns_count_missing_as_a_value(spark):
         [(1, 1.0, None, "x"), (1, float("nan"), None, "y")], "same int, holes double, empty string, text string")
     assert varying_columns(rows, rows.columns) == {"holes", "text"}
     assert load_flights(spark, data_dir("sf0.001")).columns
+
+
+def test_arrays_of_text_follow_the_rules_of_single_texts(spark):
+    from pyspark.sql import functions as F
+
+    from tarmac.functions import expressions as e
+
+    # made-up odd numbers
+    texts = ["12", " 12 ", "12.5", "\u00a07\n", "1e3", ".5", "-", "12d", "0x1F", "", "NaN", "1e400", "-3.7", None,
+             "99999999999999999999", "9007199254740993.0"]
+    row = spark.createDataFrame([(texts,)], "t array<string>").select(
+        *[e.texts_to_numbers(F.col("t"), t).alias(t) for t in ("double", "int", "bigint")]).first()
+    none = [None] * 6
+    assert row["double"] == [12, 12, 12.5, 7, 1000, .5, *none, -3.7, None, 1e20, 9007199254740992.0]
+    assert row["int"] == [12, 12, 12, 7, 1000, 0, *none, -3, None, None, None]
+    assert row["bigint"] == [12, 12, 12, 7, 1000, 0, *none, -3, None, None, 9007199254740993]
