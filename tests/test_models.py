@@ -87,6 +87,21 @@ def test_gradient_boosting_equals_exhaustive_trees_in_every_set(spark):
         assert np.allclose(got, votes, atol=1e-8)
 
 
+def test_splits_found_by_tasks_equal_those_of_the_spark_driver(spark, monkeypatch):
+    r = np.random.default_rng(8)
+    pdf = pd.DataFrame({"x": r.integers(0, 40, 400).astype(float), "c": r.choice(["p", "q", "r"], 400),
+                        "label": r.integers(0, 2, 400).astype(float), "held_out": np.arange(400) % 2})
+    sample, found = _binned(spark, pdf, ["x"], ["c"], sets=2), []
+    for levels in (0, 3):
+        monkeypatch.setattr(boosting, "SUMMED_LEVELS", levels)
+        found.append(boosting.fit_boosting(sample, boosting.GradientBoosting(rounds=3, depth=3)).trees)
+    for one, other in zip(*found, strict=True):
+        assert np.allclose(one.votes, other.votes)
+        for level in range(3):
+            assert np.array_equal(one.columns[level], other.columns[level])
+            assert np.array_equal(one.codes[level], other.codes[level])
+
+
 def test_forest_learns_intervals_and_categories_however_its_branches_are_dealt(spark):
     # class 1 only inside an interval of x, or for one category: no single split separates it
     r = np.random.default_rng(3)
