@@ -90,3 +90,11 @@ def test_departure_delay_matters_most(spark):
     assert found["column_name"][0] == "DepDelay" and found["importance"][0] >= 0.1
     assert found["accuracy"].nunique() == 1 and found["accuracy"][0] >= 0.65
     assert list(found["importance"]) == sorted(found["importance"], reverse=True)
+
+
+def test_training_rows_of_one_large_partition_are_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "ROWS_PER_TASK", 100)
+    dealt = forecast.evenly_dealt(spark.range(950).coalesce(1))
+    sizes = dealt.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == 10 and sum(sizes) == 950 and max(sizes) <= 100
+    assert dealt.distinct().count() == 950
