@@ -25,7 +25,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
-from tarmac.llm.wordhash import SPACES, ByteHasher, gather, mix, text_slices
+from tarmac.llm.wordhash import SPACES, ByteHasher, gather, giving_back, mix, text_slices
 
 #: The pattern by which byte-level tokenizers cut a text into pre-tokens.
 _PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -65,9 +65,10 @@ class FragmentCoder:
         self.token_data = np.frombuffer(b"".join(written[i] for i in sorted(written)), dtype=np.uint8)
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.hasher, self.most_fragments = ByteHasher(), most_fragments
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the fragment table."""
         none = np.zeros(0, dtype=np.int64)
         self.known, self.known_at, self.table = none.astype(np.uint64), none, (none.astype(np.uint32), none, none)
 
@@ -97,7 +98,7 @@ class FragmentCoder:
         raw, encode = data.tobytes(), self.merger.encode_ordinary
         new = [encode(raw[start[i]:end[i]].decode()) for i in example[fresh]]
         if len(self.known) + len(new) > self.most_fragments and fresh.sum() < len(fresh):
-            self._forget()
+            self.forget()
             return self.encode_slice(data, bounds)
         self._remember(distinct[fresh], new)
         at = self.known_at[np.searchsorted(self.known, distinct)]
@@ -157,6 +158,7 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
                     [batch.column("doc_id").slice(texts.first, len(pairs)),
                      pa.array([i.astype("<u4").tobytes() for i, _ in pairs], pa.binary()),
                      pa.array([t for _, t in pairs], pa.string())], ["doc_id", "ids", "decoded"])
+        own.forget()
 
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
-        encode, "doc_id long, ids binary, decoded string")
+        giving_back(encode), "doc_id long, ids binary, decoded string")

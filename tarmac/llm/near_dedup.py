@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.joins import sized
-from tarmac.llm.wordhash import ByteHasher, find_words, mix, text_slices, window_codes
+from tarmac.llm.wordhash import ByteHasher, find_words, giving_back, mix, text_slices, window_codes
 from tarmac.session import work_path
 
 _SLICES, _SLICE = 64, 2 ** 14
@@ -79,7 +79,7 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
 
     schema = "slice int, counts binary"
     out = np.zeros((_SLICES, _SLICE), dtype=np.uint32)
-    for r in docs.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).collect():
+    for r in docs.select("text").mapInArrow(giving_back(count), schema).groupBy("slice").applyInArrow(add, schema).collect():
         out[r["slice"]] = np.frombuffer(r["counts"], np.uint32)
     return out.ravel()
 
@@ -131,7 +131,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, levels: Broadcast) -
                 ["row", "doc_id", "n", "print", "grp", "bits"])
 
     return docs.select("row", "doc_id", "text").mapInArrow(
-        reduce, "row long, doc_id long, n long, print binary, grp long, bits array<long>")
+        giving_back(reduce), "row long, doc_id long, n long, print binary, grp long, bits array<long>")
 
 
 def _prefix_rows(docs: DataFrame, words: int, percent: int, levels: Broadcast) -> DataFrame:
@@ -162,7 +162,7 @@ def _prefix_rows(docs: DataFrame, words: int, percent: int, levels: Broadcast) -
             if prefixes:
                 yield rows(prefixes, sizes)
 
-    return docs.select("text").mapInArrow(unpack, "token long, grp long, place int, n int")
+    return docs.select("text").mapInArrow(giving_back(unpack), "token long, grp long, place int, n int")
 
 
 def verified_links(spark: SparkSession, pairs: DataFrame, sets: DataFrame, docs: DataFrame,
@@ -200,7 +200,7 @@ def verified_links(spark: SparkSession, pairs: DataFrame, sets: DataFrame, docs:
     texts = stored(spark, docs.select("row", "text").join(sized(involved), "row", "left_semi").dropDuplicates(["row"]), "texts")
     known = lambda c: texts.select(F.col("row").alias(c), F.col("text").alias(f"text_{c}"))
     return stored(spark, pairs.join(known("a"), "a").join(known("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        compare, "a long, b long"), "links")
+        giving_back(compare), "a long, b long"), "links")
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tarmac.llm.wordhash import ByteHasher, find_words, gather, mix, text_slices
+from tarmac.llm.wordhash import ByteHasher, find_words, gather, giving_back, mix, text_slices
 
 BUCKETS = 2 ** 20
 _BEGINNING = 4
@@ -124,7 +124,7 @@ def collect_terms(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray
                     [terms, batch.column("label").slice(done, len(terms))], ["terms", "label"])
                 done += len(terms)
 
-    rows = sample.mapInArrow(reduce, "terms array<int>, label double").toArrow()
+    rows = sample.mapInArrow(giving_back(reduce), "terms array<int>, label double").toArrow()
     terms = rows["terms"].combine_chunks()
     lengths = terms.value_lengths().to_numpy(zero_copy_only=False)
     return terms.flatten().to_numpy(), np.append(0, np.cumsum(lengths)), rows["label"].to_numpy()
@@ -150,4 +150,4 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
                 [batch.column("doc"), pa.array(np.concatenate(scores or [np.zeros(0)]).astype(np.float64))],
                 ["doc", "toxicity"])
 
-    return packed.mapInArrow(score, schema).select("doc.*", "toxicity")
+    return packed.mapInArrow(giving_back(score), schema).select("doc.*", "toxicity")

@@ -1,10 +1,12 @@
 """Text operators against brute-force versions, on small rows made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tarmac.llm import (
     near_dedup,
     sharding,
     substring_dedup,
+    wordhash,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, score int, row string"
@@ -161,3 +164,18 @@ def test_near_copies_whose_parity_bits_differ_in_width_are_linked(spark):
     words = [f"w{i}" for i in range(136)]
     docs = make_docs(spark, [" ".join(words[:132]), " ".join(words), " ".join(words[40:])])
     assert [r["component_id"] for r in near_dedup.near_duplicates(spark, docs).orderBy("doc_id").collect()] == [0, 0, 2]
+
+
+def test_free_memory_goes_back_to_the_system_after_a_task():
+    resident = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 2 ** 20
+    held = []
+
+    def work(batches):
+        arrays = [np.ones(12_000) for _ in range(2_000)]  # 183 MB in pieces too small to be mapped one by one
+        held.append(arrays[-1])  # keeps the C library from shrinking the heap by itself
+        del arrays
+        held.append(resident())
+        yield from batches
+
+    assert list(wordhash.giving_back(work)(iter([1, 2]))) == [1, 2]
+    assert resident() < held[1] - 150
