@@ -1,9 +1,10 @@
 """Tables of many files, decimal text, stored labels and reports over named views."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from tarmac.functions.expressions import text_to_double, text_to_integral
+from tarmac.functions.expressions import text_to_double, text_to_integral, texts_to_numbers
 from tarmac.jobs import profiling, reports, streaming
 from tarmac.modelling.features import varying_columns
 from tarmac.sources.flights import load_flights
@@ -64,10 +65,20 @@ def test_arrays_of_text_follow_the_rules_of_single_texts(spark):
 
     # made-up odd numbers
     texts = ["12", " 12 ", "12.5", "\u00a07\n", "1e3", ".5", "-", "12d", "0x1F", "", "NaN", "1e400", "-3.7", None,
-             "99999999999999999999", "9007199254740993.0"]
+             "99999999999999999999", "9007199254740993.0"]  # made up for the test
     row = spark.createDataFrame([(texts,)], "t array<string>").select(
         *[e.texts_to_numbers(F.col("t"), t).alias(t) for t in ("double", "int", "bigint")]).first()
     none = [None] * 6
     assert row["double"] == [12, 12, 12.5, 7, 1000, .5, *none, -3.7, None, 1e20, 9007199254740992.0]
     assert row["int"] == [12, 12, 12, 7, 1000, 0, *none, -3, None, None, None]
     assert row["bigint"] == [12, 12, 12, 7, 1000, 0, *none, -3, None, None, 9007199254740993]
+
+
+@pytest.mark.parametrize("kind", ["double", "int", "bigint"])
+def test_texts_in_arrays_follow_the_rules_of_single_texts(spark, kind):
+    texts = [None, "", "NaN", "12", "+12", "-12.9", "12.", ".5", "-0.0", "1e3", "1E400", "999999999.99999", "2147483648",
+             "9223372036854775807", "9223372036854775808", "12d", "0x1", " 7 ", "7\n", "1.2.3", "0012", "9007199254740993.0"]  # made up for the test
+    rule = text_to_double if kind == "double" else lambda c: text_to_integral(c, kind)
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        rule("t"), texts_to_numbers(F.array("t"), kind)[0]).collect()
+    assert [repr(one) for one, _ in rows] == [repr(other) for _, other in rows]
