@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.expressions import type_column
+from tarmac.functions.expressions import texts_to_numbers
 from tarmac.plans.ingest import StoredTable
 from tarmac.schema import COLUMN_TYPES, ROW_KEY
 from tarmac.sources.csv import type_flights, write_new_table
@@ -23,17 +23,17 @@ def judge_lines(raw: DataFrame) -> DataFrame:
     Values count as missing if they are after typing.  Neither the order of the lines nor
     repeating them changes anything.
     """
-    typed = lambda c: type_column(c, COLUMN_TYPES[c])
-    lines = raw.distinct()
-    shared = (lines.select(typed(ROW_KEY).alias("__index")).where("__index IS NOT NULL")
-              .groupBy("__index").count().where("count > 1").select("__index"))
+    typed = lambda c: texts_to_numbers(F.array(c), COLUMN_TYPES[c])[0]
     flown = F.col("CancellationCode") == "N"
-    kept_course = typed("Diverted") == 0
-    reason = (F.when(typed(ROW_KEY).isNull() | F.col("__index").isNotNull(), "row_index")
-              .when(typed("TaxiIn").isNull() & kept_course & flown, "taxi_in")
-              .when(typed("TaxiOut").isNull() & flown, "taxi_out")
-              .when(typed("CRSElapsedTime").isNull() & kept_course, "scheduled_time"))
-    return lines.join(shared, typed(ROW_KEY) == F.col("__index"), "left").select(*raw.columns, reason.alias(REASON))
+    fault = (F.when(typed("TaxiIn").isNull() & flown & (typed("Diverted") == 0), "taxi_in")
+             .when(typed("TaxiOut").isNull() & flown, "taxi_out")
+             .when(typed("CRSElapsedTime").isNull() & (typed("Diverted") == 0), "scheduled_time"))
+    lines = raw.select(F.struct(*raw.columns).alias("line"), typed(ROW_KEY).alias("index"), fault.alias("fault")).distinct()
+    shared = lines.groupBy(F.col("index").alias("shared")).agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    # a null-safe join filters neither side, so both use the same distinct lines
+    judged = lines.join(shared, F.col("index").eqNullSafe(F.col("shared")), "left")
+    no_index = F.col("index").isNull() | F.col("lines").isNotNull()
+    return judged.select("line.*", F.when(no_index, "row_index").otherwise(F.col("fault")).alias(REASON))
 
 
 def curate_flights(raw: DataFrame, path: str) -> StoredTable:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.jobs import deliveries as jobs
 from tarmac.modelling import scoring
 from tarmac.plans import curation, profiling_sql
+from tarmac.schema import raw_schema
 from tarmac.sources import deliveries
 from tarmac.sources.flights import load_flights, load_raw_flights, read_table
 
@@ -67,6 +69,33 @@ def test_curated_lines_equal_sql_whatever_their_order(spark):
     assert stored.audits["quarantine"].columns == [*raw.columns, "reason"]
 
 
+def test_lines_are_judged_by_compiled_code_over_one_shuffle_of_their_text(spark, capsys):
+    raw = spark.createDataFrame([(str(i),) + ("1",) * 29 for i in range(9)], raw_schema())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        curation.judge_lines(raw).explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        curation.judge_lines(raw).explain()
+        plan = capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sizes and max(sizes) <= 8000         # the JVM interprets longer methods forever
+    assert "ReusedExchange" in plan
+
+
+def test_lines_without_an_index_of_their_own_are_set_aside(spark):
+    flown = {c: "1" for c in raw_schema().names} | {"Diverted": "0", "CancellationCode": "N"}
+    lines = [{"_c0": "1"}, {"_c0": "1"}, {"_c0": "2"}, {"_c0": " 2.0"}, {"_c0": None}, {"_c0": "x"}, {"_c0": "x"},
+             {"_c0": "3", "TaxiIn": None}, {"_c0": "3", "TaxiIn": None}, {"_c0": "4", "TaxiIn": None, "Diverted": None},
+             {"_c0": "5", "TaxiOut": "NaN"}, {"_c0": "6", "CRSElapsedTime": "", "CancellationCode": None},
+             {"_c0": "7", "Year": None}, {"_c0": "7", "Month": None}]
+    raw = spark.createDataFrame([tuple((flown | line).values()) for line in lines], raw_schema())
+    found = curation.judge_lines(raw).select("_c0", "reason").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([
+        ("1", None), ("2", "row_index"), (" 2.0", "row_index"), (None, "row_index"), ("x", "row_index"), ("3", "taxi_in"),
+        ("4", None), ("5", "taxi_out"), ("6", "scheduled_time"), ("7", "row_index"), ("7", "row_index")], key=str)
+
+
 def test_stored_model_scores_flights_it_has_never_seen(spark, monkeypatch):
     d, path = data_dir("sf0.001"), f"{_new_folder()}/model"
     scoring.train_delay_model(load_flights(spark, d), seed=3).save(path)
