@@ -20,6 +20,8 @@ def delivery_drift(before: DataFrame, deliveries: dict[str, DataFrame]) -> DataF
 
     Every table is read once.  Rows add up per distinct value before anything is
     compared, so the comparison grows with the values of a column, not with the flights.
+    Shares are compared as whole numbers over a common denominator, so no order of
+    adding them up changes the last digits.
     """
     types = dict(before.dtypes)
     columns = candidate_columns(before)
@@ -38,18 +40,21 @@ def delivery_drift(before: DataFrame, deliveries: dict[str, DataFrame]) -> DataF
     present = F.col("number").isNotNull() | F.col("word").isNotNull()
     column = Window.partitionBy("column_name")
     known = lambda i, window: F.sum(F.when(present, F.col(f"n{i}")).otherwise(0)).over(window)
-    share = lambda i: F.try_divide(F.col(f"n{i}"), known(i, column))
-    upto = lambda i: F.try_divide(known(i, column.orderBy("number")), known(i, column))
+    times = lambda a, b: a.cast("decimal(18,0)") * b.cast("decimal(18,0)")
+    apart = lambda i, now, old: F.abs(times(now, known(0, column)) - times(old, known(i, column)))
+    upto = lambda i: known(i, column.orderBy("number"))
     compared = values.select("column_name", present.alias("present"), F.array(*[F.struct(
         F.lit(name).alias("delivery"), F.col("n0").alias("before"), F.col(f"n{i}").alias("now"),
-        F.abs(share(i) - share(0)).alias("apart"), F.abs(upto(i) - upto(0)).alias("apart_upto"))
+        apart(i, F.col(f"n{i}"), F.col("n0")).alias("apart"), apart(i, upto(i), upto(0)).alias("apart_upto"),
+        times(known(i, column), known(0, column)).alias("whole"))
         for i, name in enumerate(deliveries, 1)]).alias("pairs")).select("column_name", "present", F.inline("pairs"))
+    part = lambda apart: F.try_divide(apart.cast("double"), F.max("whole").cast("double"))
     missing = lambda n: F.try_divide(F.sum(F.when(F.col("present"), 0).otherwise(F.col(n))), F.sum(n))
     return compared.groupBy("delivery", "column_name").agg(
         missing("before").alias("missing_before"), missing("now").alias("missing_now"),
         F.count_if(F.col("present") & (F.col("before") == 0) & (F.col("now") > 0)).alias("new_values"),
-        F.when(F.col("column_name").isin(text), F.sum(F.when(F.col("present"), F.col("apart"))) / 2)
-        .otherwise(F.max("apart_upto")).alias("shift"))
+        F.when(F.col("column_name").isin(text), part(F.sum(F.when(F.col("present"), F.col("apart")))) / 2)
+        .otherwise(part(F.max("apart_upto"))).alias("shift"))
 
 
 #: Compares the shares at every value that either table has.
@@ -70,7 +75,8 @@ WITH r AS (
   SELECT source, column_name, count(*) AS n, count(value) AS known FROM cells GROUP BY ALL
 ), n AS (SELECT source, column_name, value, count(*) AS n FROM cells WHERE value IS NOT NULL GROUP BY ALL),
 points AS (
-  SELECT d.source AS delivery, v.column_name, v.value, b.n / nullif(sb.known, 0) AS before, a.n / nullif(sa.known, 0) AS now,
+  SELECT d.source AS delivery, v.column_name, v.value, b.n AS before, a.n AS now,
+    coalesce(a.n, 0)::HUGEINT * sb.known - coalesce(b.n, 0)::HUGEINT * sa.known AS gap, nullif(sa.known::HUGEINT * sb.known, 0) AS whole,
     1 - sb.known / sb.n AS missing_before, 1 - sa.known / sa.n AS missing_now
   FROM (SELECT DISTINCT source FROM sizes WHERE source <> 'ontime') d CROSS JOIN (SELECT DISTINCT column_name, value FROM n) v
   LEFT JOIN n b ON b.source = 'ontime' AND b.column_name = v.column_name AND b.value = v.value
@@ -78,12 +84,13 @@ points AS (
   JOIN sizes sb ON sb.source = 'ontime' AND sb.column_name = v.column_name
   JOIN sizes sa ON sa.source = d.source AND sa.column_name = v.column_name
 ), gaps AS (
-  SELECT *, abs(coalesce(now, 0) - coalesce(before, 0)) AS apart,
-    abs(sum(coalesce(now, 0) - coalesce(before, 0)) OVER (PARTITION BY delivery, column_name ORDER BY try_cast(value AS DOUBLE))) AS upto
+  SELECT *, abs(gap) AS apart,
+    abs(sum(gap) OVER (PARTITION BY delivery, column_name ORDER BY try_cast(value AS DOUBLE))) AS upto
   FROM points
 )
 SELECT delivery, column_name, any_value(missing_before) AS missing_before, any_value(missing_now) AS missing_now,
   count(*) FILTER (WHERE before IS NULL AND now IS NOT NULL) AS new_values,
-  CASE WHEN column_name IN ('UniqueCarrier', 'Origin', 'Dest') THEN sum(apart) / 2 ELSE max(upto) END AS shift
+  CASE WHEN column_name IN ('UniqueCarrier', 'Origin', 'Dest') THEN sum(apart) / any_value(whole) / 2
+    ELSE max(upto) / any_value(whole) END AS shift
 FROM gaps GROUP BY delivery, column_name
 """
